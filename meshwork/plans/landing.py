@@ -310,7 +310,7 @@ GROUP BY 1
 
 HOURLY_LINE_COUNTS_SQL = """
 SELECT regexp_extract(path, '^landing/([^/]+)/', 1) AS dataset,
-       date_trunc('hour', ft) AS hour, COUNT(*) AS lines
+       date_trunc('hour', timezone('UTC', ft)) AS hour, COUNT(*) AS lines
 FROM (SELECT path, line_no, arg_min(file_time, (arrived_at, line, file_time)) AS ft
       FROM raw_lines GROUP BY path, line_no) t
 GROUP BY 1, 2
