@@ -99,7 +99,10 @@ def bounded_shortest_paths(
 
 
 def shortest_paths(
-    edges: DataFrame, sources: DataFrame, max_rounds: int | None = None
+    edges: DataFrame,
+    sources: DataFrame,
+    max_rounds: int | None = None,
+    hops_per_round: int = 2,
 ) -> DataFrame:
     """Exact least total weight ``(source, id, dist)`` from every source.
 
@@ -107,6 +110,11 @@ def shortest_paths(
     ignored. With no negative cycle the loop needs at most one round per road
     on the longest cheapest path; by default the limit is the vertex count,
     past which an improvement proves a negative cycle.
+
+    Each round extends the improved pairs by up to ``hops_per_round`` roads
+    before comparing with the current distances, which divides the number of
+    rounds (and of materialised states) by about that factor; offers that
+    improve nothing are simply discarded by the comparison.
     """
     roads = cut(cheapest_roads(edges).select("src", "dst", "weight"))
     ends = roads.select(F.col("src").alias("id")).unionByName(
@@ -129,11 +137,20 @@ def shortest_paths(
                 "(round limit reached or a negative cycle is reachable)"
             )
         reach = small_side(frontier.withColumnRenamed("id", "src"), rows, 24)
-        offers = (
+        step = (
             roads.join(reach, "src")
             .groupBy("source", F.col("dst").alias("id"))
             .agg(F.min(F.col("dist") + F.col("weight")).alias("offer"))
         )
+        offers = step
+        for _ in range(1, hops_per_round):
+            step = (
+                roads.join(step.select("source", F.col("id").alias("src"), "offer"), "src")
+                .groupBy("source", F.col("dst").alias("id"))
+                .agg(F.min(F.col("offer") + F.col("weight")).alias("offer"))
+            )
+            offers = offers.unionByName(step)
+        offers = offers.groupBy("source", "id").agg(F.min("offer").alias("offer"))
         improved = cut(
             offers.join(state, ["source", "id"], "left")
             .where(F.col("dist").isNull() | (F.col("offer") < F.col("dist")))
