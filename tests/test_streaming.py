@@ -90,3 +90,18 @@ def test_streaming_hourly_counts(spark, tiny, scratch_dir):
         landing.dataset_of(F.col("path")).alias("dataset"), F.date_trunc("hour", "file_time").alias("hour")
     ).count()
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+@pytest.mark.parametrize(
+    "runner,batch_job",
+    [
+        (jobs.stream_adjacency, landing.land_adjacency_lines),
+        (jobs.stream_roads, landing.land_road_lines),
+        (jobs.stream_records, landing.land_record_lines),
+    ],
+    ids=["adjacency", "roads", "records"],
+)
+def test_typed_ingest_equals_batch_load(spark, tiny, scratch_dir, runner, batch_job):
+    folder = _landing(spark, tiny, scratch_dir)
+    got = runner(spark, folder, os.path.join(scratch_dir, "out"), max_files_per_trigger=1)
+    assert_same_rows(spark_rows(got), spark_rows(batch_job(spark, tiny)))
