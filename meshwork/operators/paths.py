@@ -114,7 +114,9 @@ def shortest_paths(
     Each round extends the improved pairs by up to ``hops_per_round`` roads
     before comparing with the current distances, which divides the number of
     rounds (and of materialised states) by about that factor; offers that
-    improve nothing are simply discarded by the comparison.
+    improve nothing are simply discarded by the comparison. The comparison is
+    one union-and-aggregate of the state with the offers, so a round shuffles
+    the state once and materialises it once.
     """
     roads = cut(cheapest_roads(edges).select("src", "dst", "weight"))
     ends = roads.select(F.col("src").alias("id")).unionByName(
@@ -126,9 +128,12 @@ def shortest_paths(
         sources.select(F.col("source").cast("bigint").alias("source"))
         .distinct()
         .join(ends.select(F.col("id").alias("source")), "source", "left_semi")
-        .select("source", F.col("source").alias("id"), F.lit(0).cast("bigint").alias("dist"))
+        .select(
+            "source", F.col("source").alias("id"), F.lit(0).cast("bigint").alias("dist"),
+            F.lit(True).alias("improved"),
+        )
     )
-    frontier, rows = state, state.count()
+    rows = state.count()
     rounds = 0
     while rows > 0:
         if rounds >= max_rounds:
@@ -136,9 +141,9 @@ def shortest_paths(
                 f"distances still improving after {max_rounds} rounds "
                 "(round limit reached or a negative cycle is reachable)"
             )
-        reach = small_side(frontier.withColumnRenamed("id", "src"), rows, 24)
+        frontier = state.where("improved").select("source", F.col("id").alias("src"), "dist")
         step = (
-            roads.join(reach, "src")
+            roads.join(small_side(frontier, rows, 24), "src")
             .groupBy("source", F.col("dst").alias("id"))
             .agg(F.min(F.col("dist") + F.col("weight")).alias("offer"))
         )
@@ -150,19 +155,23 @@ def shortest_paths(
                 .agg(F.min(F.col("offer") + F.col("weight")).alias("offer"))
             )
             offers = offers.unionByName(step)
-        offers = offers.groupBy("source", "id").agg(F.min("offer").alias("offer"))
-        improved = cut(
-            offers.join(state, ["source", "id"], "left")
-            .where(F.col("dist").isNull() | (F.col("offer") < F.col("dist")))
-            .select("source", "id", F.col("offer").alias("dist"))
-        )
-        rows = improved.count()
-        if rows:
-            update = small_side(improved, rows, 24)
-            state = cut(
-                state.join(update.select("source", "id"), ["source", "id"], "left_anti")
-                .unionByName(update)
+        merged = (
+            state.select("source", "id", "dist", F.lit(True).alias("_own"))
+            .unionByName(
+                offers.select("source", "id", F.col("offer").alias("dist"),
+                              F.lit(False).alias("_own"))
             )
-        frontier = improved
+            .groupBy("source", "id")
+            .agg(
+                F.min("dist").alias("dist"),
+                F.min(F.when(F.col("_own"), F.col("dist"))).alias("_old"),
+            )
+        )
+        state = cut(merged.select(
+            "source", "id", "dist",
+            (F.col("_old").isNull() | (F.col("dist") < F.col("_old"))).alias("improved"),
+        ))
+        rows = state.where("improved").count()
         rounds += 1
+    state = state.select("source", "id", "dist")
     return state
