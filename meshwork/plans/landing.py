@@ -315,3 +315,133 @@ FROM (SELECT path, line_no, arg_min(file_time, (arrived_at, line, file_time)) AS
       FROM raw_lines GROUP BY path, line_no) t
 GROUP BY 1, 2
 """
+
+# Distinct landed lines split into trimmed fields with their outcome, as the
+# jobs above define them (DuckDB dialect; lists are 1-based).
+_INT64 = "coalesce(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS BIGINT) IS NOT NULL, false)"
+_INT32 = "coalesce(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL, false)"
+_DEC = (
+    "coalesce(regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+    " AND isfinite(TRY_CAST({x} AS DOUBLE)), false)"
+)
+_CHECK = {"bigint": _INT64, "int": _INT32, "double": _DEC}
+
+
+def _rules_sql() -> tuple[str, str]:
+    need = " ".join(f"WHEN '{d}' THEN {n}" for d, (n, _) in LINE_RULES.items())
+    ok = " ".join(
+        f"WHEN '{d}' THEN " + " AND ".join(_CHECK[t].format(x=f"f[{p + 1}]") for p, t in checks)
+        for d, (_, checks) in LINE_RULES.items()
+    )
+    return f"CASE dataset {need} END", f"CASE dataset {ok} END"
+
+
+_NEED, _OK = _rules_sql()
+CLASSIFIED_LINES_SQL = f"""
+WITH firsts AS (
+  SELECT path, line_no, arg_min(line, (arrived_at, line)) AS line
+  FROM raw_lines GROUP BY path, line_no
+),
+joined AS (
+  SELECT path, line_no, line, regexp_extract(path, '^landing/([^/]+)/', 1) AS dataset,
+         regexp_replace(array_to_string(list_transform(string_split(line, ','),
+           lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), ','), ',+$', '') AS j
+  FROM firsts
+),
+split AS (
+  SELECT path, line_no, line, dataset,
+         CASE WHEN j = '' THEN []::VARCHAR[] ELSE string_split(j, ',') END AS f
+  FROM joined
+),
+classified AS (
+  SELECT *, CASE WHEN len(f) = 0 THEN 'blank'
+                 WHEN len(f) < {_NEED} THEN 'too_few_fields'
+                 WHEN NOT ({_OK}) THEN 'bad_number'
+                 WHEN {_NEED} IS NOT NULL THEN 'ok' END AS reason
+  FROM split
+)
+"""
+
+LAND_MATRIX_SQL = CLASSIFIED_LINES_SQL + """
+SELECT CASE dataset WHEN 'matrix-m' THEN 'M' ELSE 'N' END AS matrix, path, line_no,
+       CAST(f[1] AS BIGINT) AS i, CAST(f[2] AS BIGINT) AS j, CAST(f[3] AS DOUBLE) AS v
+FROM classified WHERE dataset IN ('matrix-m', 'matrix-n') AND reason = 'ok'
+"""
+
+LENIENT_MATRIX_SQL = CLASSIFIED_LINES_SQL + f"""
+SELECT CASE dataset WHEN 'matrix-m' THEN 'M' ELSE 'N' END AS matrix, path, line_no,
+       NULLIF(f[1], '') AS i, NULLIF(f[2], '') AS j,
+       CASE WHEN {_DEC.format(x="f[3]")} THEN CAST(f[3] AS DOUBLE) END AS v
+FROM classified WHERE dataset IN ('matrix-m', 'matrix-n') AND len(f) > 0
+"""
+
+LAND_ADJACENCY_SQL = CLASSIFIED_LINES_SQL + f"""
+, tails AS (
+  SELECT path, line_no, CAST(f[1] AS BIGINT) AS user_id, f[2:] AS tail,
+         coalesce(list_position(list_transform(f[2:], lambda x: {_INT64.format(x="x")}), false), 0) AS bad
+  FROM classified WHERE dataset = 'graph' AND reason = 'ok'
+)
+SELECT path, line_no, user_id,
+       list_transform(CASE WHEN bad = 0 THEN tail ELSE tail[1:bad - 1] END, lambda x: CAST(x AS BIGINT))
+         AS neighbor_ids,
+       bad > 0 AS truncated
+FROM tails
+"""
+
+LAND_ROADS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT path, line_no, CAST(f[1] AS BIGINT) AS src, CAST(f[2] AS BIGINT) AS weight,
+       CAST(f[3] AS BIGINT) AS dst
+FROM classified WHERE dataset = 'roads' AND reason = 'ok'
+"""
+
+LAND_RECORDS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT dataset, path, line_no, f[1] AS name, CAST(f[2] AS INTEGER) AS dno,
+       CASE WHEN dataset = 'employees' THEN f[3] END AS address
+FROM classified WHERE dataset IN ('employees', 'departments') AND reason = 'ok'
+"""
+
+QUARANTINE_REPORT_SQL = CLASSIFIED_LINES_SQL + """
+SELECT dataset, reason, COUNT(*) AS lines FROM classified GROUP BY dataset, reason
+"""
+
+UNTYPED_PRODUCT_SQL = LENIENT_MATRIX_SQL.replace(
+    "SELECT CASE dataset WHEN 'matrix-m'", ", lenient AS (SELECT CASE dataset WHEN 'matrix-m'", 1
+).rstrip() + """)
+, m AS (SELECT i, j, v FROM lenient WHERE matrix = 'M')
+, n AS (SELECT i, j, v FROM lenient WHERE matrix = 'N')
+SELECT i, j, SUM(v) AS v FROM (
+  SELECT m.i, n.j, m.v * n.v AS v FROM m JOIN n ON m.j = n.i
+  UNION ALL
+  SELECT DISTINCT m.i, CAST(NULL AS VARCHAR), CAST(NULL AS DOUBLE) FROM m
+  WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.i = m.j)
+  UNION ALL
+  SELECT DISTINCT CAST(NULL AS VARCHAR), n.j, CAST(NULL AS DOUBLE) FROM n
+  WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.j = n.i)
+) t GROUP BY i, j
+"""
+
+LANDED_PRODUCT_SQL = LAND_MATRIX_SQL.replace(
+    "SELECT CASE dataset WHEN 'matrix-m'", ", cells AS (SELECT CASE dataset WHEN 'matrix-m'", 1
+).rstrip() + """)
+SELECT m.i, n.j, SUM(m.v * n.v) AS v
+FROM cells m JOIN cells n ON m.j = n.i AND m.matrix = 'M' AND n.matrix = 'N'
+GROUP BY m.i, n.j
+"""
+
+LANDED_COMPONENT_SIZES_SQL = LAND_ADJACENCY_SQL.replace("WITH firsts", "WITH RECURSIVE firsts", 1).replace(
+    "SELECT path, line_no, user_id,\n", ", adj AS (SELECT path, line_no, user_id,\n", 1
+).rstrip() + """)
+, links AS MATERIALIZED (SELECT user_id AS a, UNNEST(neighbor_ids) AS b FROM adj)
+, und AS MATERIALIZED (
+  SELECT a, b FROM links WHERE a <> b UNION SELECT b, a FROM links WHERE a <> b
+)
+, cc(id, label) USING KEY (id) AS (
+  SELECT id, id FROM (SELECT user_id AS id FROM adj UNION SELECT b FROM links) v
+  UNION
+  SELECT u.b, MIN(cc.label) FROM cc JOIN und u ON u.a = cc.id
+  JOIN recurring.cc r ON r.id = u.b
+  WHERE cc.label < r.label
+  GROUP BY u.b
+)
+SELECT label, COUNT(*) AS size FROM cc GROUP BY label
+"""

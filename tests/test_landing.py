@@ -139,3 +139,19 @@ def test_untyped_matmul_from_lines(spark, data_dir, lines):
             sums.setdefault((None, j), None)
     expected = [(i, j, v) for (i, j), v in sums.items()]
     assert_same_rows(spark_rows(jobs.untyped_matmul_from_lines(spark, data_dir)), expected)
+
+
+SQL_CASES = [
+    (jobs.land_matrix_lines, jobs.LAND_MATRIX_SQL),
+    (jobs.lenient_matrix_lines, jobs.LENIENT_MATRIX_SQL),
+    (jobs.land_adjacency_lines, jobs.LAND_ADJACENCY_SQL),
+    (jobs.land_road_lines, jobs.LAND_ROADS_SQL),
+    (jobs.land_record_lines, jobs.LAND_RECORDS_SQL),
+    (jobs.quarantine_report, jobs.QUARANTINE_REPORT_SQL),
+    (jobs.untyped_matmul_from_lines, jobs.UNTYPED_PRODUCT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_reference_sql(spark, data_dir, job, sql):
+    assert_same_rows(spark_rows(job(spark, data_dir)), duck_rows(data_dir, sql))

@@ -105,3 +105,13 @@ def test_typed_ingest_equals_batch_load(spark, tiny, scratch_dir, runner, batch_
     folder = _landing(spark, tiny, scratch_dir)
     got = runner(spark, folder, os.path.join(scratch_dir, "out"), max_files_per_trigger=1)
     assert_same_rows(spark_rows(got), spark_rows(batch_job(spark, tiny)))
+
+
+def test_streaming_results_match_reference_sql(spark, tiny, scratch_dir):
+    from tests.helpers import duck_rows
+
+    folder = _landing(spark, tiny, scratch_dir)
+    product = jobs.stream_product(spark, folder, os.path.join(scratch_dir, "p"), max_files_per_trigger=1)
+    assert_same_rows(spark_rows(product), duck_rows(tiny, landing.LANDED_PRODUCT_SQL))
+    sizes = jobs.stream_component_sizes(spark, folder, os.path.join(scratch_dir, "c"), max_files_per_trigger=1)
+    assert_same_rows(spark_rows(sizes), duck_rows(tiny, landing.LANDED_COMPONENT_SIZES_SQL))
