@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meshwork.operators.skew import split_join
 from meshwork.session import broadcast_row_limit, checkpoint_dir
 
 
@@ -36,3 +37,22 @@ def small_side(df: DataFrame, rows: int, row_bytes: int = 24) -> DataFrame:
     if rows <= broadcast_row_limit(df.sparkSession, row_bytes):
         return F.broadcast(df)
     return df
+
+
+def join_frontier(
+    table: DataFrame,
+    frontier: DataFrame,
+    key: str,
+    rows: int,
+    table_hot: DataFrame,
+    row_bytes: int = 24,
+) -> DataFrame:
+    """Join a loop-invariant ``table`` with this round's ``frontier`` on ``key``.
+
+    A frontier whose exact row count fits the broadcast budget is broadcast,
+    so the table is not shuffled at all; a larger one is shuffled with the
+    table's hot keys (found once, before the loop) split over several tasks.
+    """
+    if rows <= broadcast_row_limit(frontier.sparkSession, row_bytes):
+        return table.join(F.broadcast(frontier), key)
+    return split_join(table, frontier, key, table_hot)

@@ -22,7 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshwork.operators.iterate import RoundLimitReached, cut, small_side
+from meshwork.operators.iterate import RoundLimitReached, cut, join_frontier, small_side
+from meshwork.operators.skew import hot_keys, split_join
 
 UNREACHED = 1_000_000
 
@@ -119,6 +120,7 @@ def shortest_paths(
     the state once and materialises it once.
     """
     roads = cut(cheapest_roads(edges).select("src", "dst", "weight"))
+    hubs = cut(hot_keys(roads, "src"))
     ends = roads.select(F.col("src").alias("id")).unionByName(
         roads.select(F.col("dst").alias("id"))
     ).distinct()
@@ -143,14 +145,15 @@ def shortest_paths(
             )
         frontier = state.where("improved").select("source", F.col("id").alias("src"), "dist")
         step = (
-            roads.join(small_side(frontier, rows, 24), "src")
+            join_frontier(roads, frontier, "src", rows, hubs, 24)
             .groupBy("source", F.col("dst").alias("id"))
             .agg(F.min(F.col("dist") + F.col("weight")).alias("offer"))
         )
         offers = step
         for _ in range(1, hops_per_round):
             step = (
-                roads.join(step.select("source", F.col("id").alias("src"), "offer"), "src")
+                split_join(roads, step.select("source", F.col("id").alias("src"), "offer"),
+                           "src", hubs)
                 .groupBy("source", F.col("dst").alias("id"))
                 .agg(F.min(F.col("offer") + F.col("weight")).alias("offer"))
             )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from meshwork.operators import graph as g
 from meshwork.operators import labels as lb
 from meshwork.operators.components import component_labels
-from meshwork.operators.iterate import cut, small_side
+from meshwork.operators.iterate import cut, join_frontier
+from meshwork.operators.skew import hot_keys
 from meshwork.schemas import USER_LISTS
 from meshwork.session import new_work_dir
 from meshwork.sources.tables import read_table, table_path
@@ -279,13 +280,18 @@ def breadth_first(arcs: DataFrame, start: int) -> DataFrame:
     """
     spark = arcs.sparkSession
     arcs = cut(arcs.select("src", "dst"))
+    hot_senders = cut(hot_keys(arcs, "src"))
     visited = cut(spark.range(1).select(F.lit(start).cast("bigint").alias("id"),
                                         F.lit(0).cast("bigint").alias("hops")))
     frontier, rows, k = visited, 1, 0
     while rows > 0:
         k += 1
-        step = small_side(frontier.select(F.col("id").alias("src")), rows, 8)
-        reached = arcs.join(step, "src", "left_semi").select(F.col("dst").alias("id")).distinct()
+        step = frontier.select(F.col("id").alias("src"))
+        reached = (
+            join_frontier(arcs, step, "src", rows, hot_senders, 8)
+            .select(F.col("dst").alias("id"))
+            .distinct()
+        )
         frontier = cut(
             reached.join(visited.select("id"), "id", "left_anti").select(
                 "id", F.lit(k).cast("bigint").alias("hops")

@@ -212,3 +212,23 @@ def test_writers_round_trip(spark, scratch_dir):
     assert sorted(r.value for r in spark.read.text(tup).collect()) == ["(0,1,List(2, 3))", "(0,4,List())"]
     snap = tx.snapshot(cells, scratch_dir, "f0")
     assert sorted(snap.collect(), key=str) == sorted(cells.collect(), key=str)
+
+
+def test_loops_without_broadcast_match_sql(spark, sf_small):
+    """With broadcasting disabled every frontier join shuffles and splits the
+    hot senders; the results must not change."""
+    from meshwork.plans import graphs, roads
+    from tests.helpers import assert_same_rows, duck_rows, spark_rows
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job, sql in [
+            (graphs.vertex_labels_job, graphs.VERTEX_LABELS_SQL),
+            (graphs.neighbor_labels_job, graphs.NEIGHBOR_LABELS_SQL),
+            (graphs.hop_distances_from_user, graphs.HOP_DISTANCES_SQL),
+            (roads.multi_source_shortest_paths, roads.MULTI_SOURCE_SQL),
+        ]:
+            assert_same_rows(spark_rows(job(spark, sf_small)), duck_rows(sf_small, sql))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
