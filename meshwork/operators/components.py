@@ -6,7 +6,8 @@ small-star method (Kiveris et al., "Connected Components in MapReduce and
 Beyond", SoCC 2014), which needs O(log^2 n) rounds. Links are kept as
 ``(hi, lo)`` pairs with ``hi > lo``; both steps are one aggregate of each
 vertex's smallest smaller neighbour (its ``parent``) and one join, so a
-round costs two shuffles of the link table. The loop stops when the links
+round costs two shuffles of the link table; join keys that hold a large share
+of the links (a vertex with a huge neighbourhood) are split over several tasks. The loop stops when the links
 form stars around each component's smallest id, which is checked exactly.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from meshwork.operators.graph import undirected_links
 from meshwork.operators.iterate import RoundLimitReached, cut
+from meshwork.operators.skew import hot_keys, split_join
 
 
 def _parents(links: DataFrame) -> DataFrame:
@@ -25,10 +27,14 @@ def _parents(links: DataFrame) -> DataFrame:
 
 
 def large_star(links: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a vertex to that vertex's parent."""
+    """Connect every larger neighbour of a vertex to that vertex's parent.
+
+    A vertex with a huge number of larger neighbours (a celebrity with a
+    small id) is a hot join key; its links are split over several tasks.
+    """
     parent = _parents(links).select(F.col("hi").alias("lo"), F.col("p"))
     return (
-        links.join(parent, "lo", "left")
+        split_join(links, parent, "lo", hot_keys(links, "lo"), how="left")
         .select("hi", F.coalesce("p", "lo").alias("lo"))
         .distinct()
     )
@@ -38,7 +44,7 @@ def small_star(links: DataFrame) -> DataFrame:
     """Connect a vertex and all its smaller neighbours to its smallest one."""
     parent = _parents(links)
     moved = (
-        links.join(parent, "hi")
+        split_join(links, parent, "hi", hot_keys(links, "hi"))
         .where(F.col("lo") != F.col("p"))
         .select(F.col("lo").alias("hi"), F.col("p").alias("lo"))
     )

@@ -53,12 +53,19 @@ def split_join(
     left_hot: DataFrame,
     right_hot: DataFrame | None = None,
     buckets: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join of ``left`` and ``right`` on ``key`` with hot keys split.
+    """Equi-join of ``left`` and ``right`` on ``key`` with hot keys split.
 
     Keys in ``left_hot`` are split on the left and copied on the right; keys
     only in ``right_hot`` the other way round. Other keys join as usual.
+    ``how='left'`` keeps unmatched left rows; it splits left keys only, since
+    copying left rows would repeat the unmatched ones.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("split_join supports 'inner' and 'left' joins")
+    if how == "left" and right_hot is not None:
+        raise ValueError("a left split_join can only split keys of the left side")
     n = buckets or salt_buckets(left)
     marks = left_hot.select(key).withColumn("_side", F.lit("L"))
     if right_hot is not None:
@@ -81,6 +88,6 @@ def split_join(
 
     return (
         salted(left, "L", "R")
-        .join(salted(right, "R", "L"), [key, "_salt"], "inner")
+        .join(salted(right, "R", "L"), [key, "_salt"], how)
         .drop("_salt")
     )

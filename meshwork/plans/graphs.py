@@ -15,6 +15,7 @@ from meshwork.operators import graph as g
 from meshwork.operators import labels as lb
 from meshwork.operators.components import component_labels
 from meshwork.operators.iterate import cut, join_frontier
+from meshwork.operators.relational import sort_by_key
 from meshwork.operators.skew import hot_keys
 from meshwork.schemas import USER_LISTS
 from meshwork.session import new_work_dir
@@ -105,7 +106,7 @@ def run_component_sizes(
         g.vertices(lists), g.internal_arcs(lists), LABEL_ROUNDS, state_dir=intermediate
     )
     sizes = snapshot(lb.count_by_label(labels), intermediate, "sizes")
-    write_key_value(sizes.orderBy("label"), output, ["label"], ["size"])
+    write_key_value(sort_by_key(sizes, "label"), output, ["label"], ["size"])
     return sizes
 
 
@@ -134,7 +135,7 @@ def neighbor_component_sizes_job(spark: SparkSession, data_dir: str) -> DataFram
         new_work_dir(spark, "neighbor-sizes"),
         "sizes",
     )
-    write_tuples(sizes.orderBy("label"), new_work_dir(spark, "neighbor-sizes-out"))
+    write_tuples(sort_by_key(sizes, "label"), new_work_dir(spark, "neighbor-sizes-out"))
     return sizes
 
 

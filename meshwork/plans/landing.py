@@ -38,9 +38,6 @@ LINE_RULES: dict[str, tuple[int, list[tuple[int, str]]]] = {
 MATRIX_DATASETS = {"matrix-m": "M", "matrix-n": "N"}
 RECORD_DATASETS = ["employees", "departments"]
 
-QUARANTINE_SCHEMA = "dataset string, path string, line_no bigint, line string, reason string"
-
-
 def dataset_of(path: Column) -> Column:
     """The folder after ``landing/`` in a landed file's path."""
     return F.regexp_extract(path, r"^landing/([^/]+)/", 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meshwork.operators import paths as sp
 from meshwork.operators.components import component_labels
 from meshwork.operators.iterate import cut
+from meshwork.operators.relational import sort_by_key
 from meshwork.schemas import ROAD_EDGES
 from meshwork.session import new_work_dir
 from meshwork.sources.tables import read_table, table_path
@@ -34,7 +35,7 @@ def run_bounded_shortest_paths(spark: SparkSession, edges_path: str, output: str
     reached cities only, written as ``(id,dist)`` lines ordered by id."""
     state = sp.bounded_shortest_paths(_read_roads(spark, edges_path), SOURCE_CITY, BOUNDED_ROUNDS)
     reached = snapshot(sp.filter_reached(state), new_work_dir(spark, "bounded"), "distances")
-    write_tuples(reached.orderBy("id"), output)
+    write_tuples(sort_by_key(reached, "id"), output)
     return reached
 
 
