@@ -103,7 +103,7 @@ def shortest_paths(
     edges: DataFrame,
     sources: DataFrame,
     max_rounds: int | None = None,
-    hops_per_round: int = 2,
+    hops_per_round: int = 3,
 ) -> DataFrame:
     """Exact least total weight ``(source, id, dist)`` from every source.
 
