@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshwork.operators.iterate import RoundLimitReached, cut, join_frontier, small_side
+from meshwork.operators.iterate import RoundLimitReached, cut, join_frontier
 from meshwork.operators.skew import hot_keys, split_join
 
 UNREACHED = 1_000_000
@@ -84,15 +84,24 @@ def bounded_shortest_paths(
 ) -> DataFrame:
     """State after exactly ``rounds`` relaxation rounds, unreached included.
 
+    Each round attaches the state to both ends of every road: broadcast when
+    the state's exact count fits the budget, otherwise two shuffled joins with
+    hub cities (hot ``src`` and ``dst`` keys, found once) split over tasks.
     ``on_round(k, state)`` sees each round's state. Apply ``filter_reached``
     for the reached vertices only.
     """
     roads = cut(cheapest_roads(edges).select("src", "dst", "weight"))
+    hot_src = cut(hot_keys(roads, "src"))
+    hot_dst = cut(hot_keys(roads, "dst"))
     state = cut(seed_distances(destination_vertices(edges), source))
     rows = state.count()
     for k in range(1, rounds + 1):
-        current = small_side(state, rows, 16)
-        state = cut(min_distance(relax_edges(edge_triplets(roads, current))))
+        s = state.select(F.col("id").alias("src"), F.col("dist").alias("src_dist"))
+        d = state.select(F.col("id").alias("dst"), F.col("dist").alias("dst_dist"))
+        triplets = join_frontier(
+            join_frontier(roads, s, "src", rows, hot_src, 16), d, "dst", rows, hot_dst, 16
+        ).select("src", "src_dist", "weight", "dst", "dst_dist")
+        state = cut(min_distance(relax_edges(triplets)))
         rows = state.count()
         if on_round:
             on_round(k, state)

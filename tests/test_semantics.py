@@ -228,6 +228,7 @@ def test_loops_without_broadcast_match_sql(spark, sf_small):
             (graphs.neighbor_labels_job, graphs.NEIGHBOR_LABELS_SQL),
             (graphs.hop_distances_from_user, graphs.HOP_DISTANCES_SQL),
             (roads.multi_source_shortest_paths, roads.MULTI_SOURCE_SQL),
+            (roads.bounded_distances_by_round, roads.BOUNDED_BY_ROUND_SQL),
         ]:
             assert_same_rows(spark_rows(job(spark, sf_small)), duck_rows(sf_small, sql))
     finally:
