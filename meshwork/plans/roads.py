@@ -133,6 +133,27 @@ def dedupe_road_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.cheapest_roads(_roads(spark, data_dir)).select("src", "dst", "weight", "routes")
 
 
+def road_degree_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road load per city: roads leaving and entering it (rows, repeats
+    included) and the cheapest and total weight of the roads leaving it.
+    Flags hub cities before the distance jobs run; one shuffle by city."""
+    roads = _roads(spark, data_dir)
+    ends = roads.select(
+        F.col("src").alias("id"), F.lit(1).alias("_out"), F.lit(0).alias("_in"), "weight"
+    ).unionByName(
+        roads.select(
+            F.col("dst").alias("id"), F.lit(0).alias("_out"), F.lit(1).alias("_in"),
+            F.lit(None).cast("bigint").alias("weight"),
+        )
+    )
+    return ends.groupBy("id").agg(
+        F.sum("_out").cast("bigint").alias("out_roads"),
+        F.sum("_in").cast("bigint").alias("in_roads"),
+        F.min("weight").alias("min_out_weight"),
+        F.sum("weight").alias("total_out_weight"),
+    )
+
+
 DISTANCE_QUANTILES = [0.5, 0.9, 0.99]
 
 
@@ -233,3 +254,11 @@ SELECT id, label FROM cc
 CHEAPEST_ROADS_SQL = (
     "SELECT src, dst, MIN(weight) AS weight, COUNT(*) AS routes FROM road_edges GROUP BY src, dst"
 )
+
+ROAD_DEGREE_SQL = """
+SELECT id, CAST(SUM(o) AS BIGINT) AS out_roads, CAST(SUM(i) AS BIGINT) AS in_roads,
+       MIN(w) AS min_out_weight, CAST(SUM(w) AS BIGINT) AS total_out_weight
+FROM (SELECT src AS id, 1 AS o, 0 AS i, weight AS w FROM road_edges
+      UNION ALL SELECT dst, 0, 1, CAST(NULL AS BIGINT) FROM road_edges) t
+GROUP BY id
+"""

@@ -16,6 +16,7 @@ CASES = [
     (jobs.unreachable_cities, jobs.UNREACHABLE_SQL),
     (jobs.road_components, jobs.ROAD_COMPONENTS_SQL),
     (jobs.dedupe_road_edges, jobs.CHEAPEST_ROADS_SQL),
+    (jobs.road_degree_by_city, jobs.ROAD_DEGREE_SQL),
 ]
 
 
