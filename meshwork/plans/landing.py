@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,10 +168,14 @@ def land(
 ) -> DataFrame:
     """Classify the distinct lines of ``datasets``, append invalid ones to the
     quarantine table and valid typed rows to ``typed_table``; returns the
-    typed table."""
-    lines = classified(distinct_lines(raw, datasets))
-    append_new(quarantine_rows(lines), quarantine_table, ["path", "line_no"])
-    return append_new(to_rows(lines), typed_table, ["path", "line_no"])
+    typed table. The classified lines are kept for the two writes so the
+    de-duplicating shuffle runs once."""
+    lines = classified(distinct_lines(raw, datasets)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_new(quarantine_rows(lines), quarantine_table, ["path", "line_no"])
+        return append_new(to_rows(lines), typed_table, ["path", "line_no"])
+    finally:
+        lines.unpersist()
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,10 +230,14 @@ def land_record_lines(spark: SparkSession, data_dir: str, work_dir: str | None =
     own typed table."""
     work = work_dir or new_work_dir(spark, "land-records")
     raw = _raw(spark, data_dir)
-    lines = classified(distinct_lines(raw, RECORD_DATASETS))
-    append_new(quarantine_rows(lines), f"{work}/quarantine", ["path", "line_no"])
-    rows = record_rows(lines)
-    both = append_new(rows, f"{work}/records", ["path", "line_no"], partition_by=["dataset"])
+    lines = classified(distinct_lines(raw, RECORD_DATASETS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_new(quarantine_rows(lines), f"{work}/quarantine", ["path", "line_no"])
+        both = append_new(
+            record_rows(lines), f"{work}/records", ["path", "line_no"], partition_by=["dataset"]
+        )
+    finally:
+        lines.unpersist()
     return both.select("dataset", "path", "line_no", "name", "dno", "address")
 
 
