@@ -59,13 +59,13 @@ def split_join(
 
     Keys in ``left_hot`` are split on the left and copied on the right; keys
     only in ``right_hot`` the other way round. Other keys join as usual.
-    ``how='left'`` keeps unmatched left rows; it splits left keys only, since
-    copying left rows would repeat the unmatched ones.
+    ``how='left'``, ``'left_semi'`` and ``'left_anti'`` split left keys only,
+    since copying left rows would repeat them.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("split_join supports 'inner' and 'left' joins")
-    if how == "left" and right_hot is not None:
-        raise ValueError("a left split_join can only split keys of the left side")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("split_join supports inner, left, left_semi and left_anti joins")
+    if how != "inner" and right_hot is not None:
+        raise ValueError("only an inner split_join can split keys of the right side")
     n = buckets or salt_buckets(left)
     marks = left_hot.select(key).withColumn("_side", F.lit("L"))
     if right_hot is not None:

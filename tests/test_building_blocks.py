@@ -71,3 +71,13 @@ def test_split_join_matches_plain_join(spark):
     assert sorted(got.select("k", "a", "b").collect()) == sorted(plain.select("k", "a", "b").collect())
     assert got.count() == 500 * 2 + 4 * 401 + 38
     assert got.where(F.col("k") == 0).count() == 1000
+
+
+def test_split_semi_and_anti_joins(spark):
+    left = spark.createDataFrame([(0, i) for i in range(300)] + [(1, 1), (2, 2), (3, 3)], "k bigint, a bigint")
+    right = spark.createDataFrame([(0,), (2,)], "k bigint")
+    hot = hot_keys(left, "k")
+    for how in ("left_semi", "left_anti", "left"):
+        got = split_join(left, right, "k", hot, how=how).select(*left.columns)
+        plain = left.join(right, "k", how).select(*left.columns)
+        assert sorted(got.collect()) == sorted(plain.collect())
