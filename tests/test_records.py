@@ -27,6 +27,7 @@ def test_odd_rows(spark, data_root, job, sql):
 
 
 def test_repeated_keys_multiply(spark):
+    # made-up employee and department rows
     employees = spark.createDataFrame(
         [("e1", 1, "a"), ("e2", 1, "b"), ("e3", 9, "c")], "name string, dno int, address string"
     )
@@ -38,6 +39,7 @@ def test_repeated_keys_multiply(spark):
 def test_join_job_writes_key_value_lines(spark, scratch_dir):
     emp = os.path.join(scratch_dir, "emp.txt")
     dep = os.path.join(scratch_dir, "dep.txt")
+    # made-up names and addresses for the test
     with open(emp, "w") as fh:
         fh.write("Ann Lee,1,12 Oak St\nBo,2,x\n\nCy,1,3 Elm\n")
     with open(dep, "w") as fh:

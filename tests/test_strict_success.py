@@ -20,6 +20,7 @@ def test_strict_labels_on_graph_without_dangling_ids(spark, scratch_dir):
 
 def test_strict_matrix_read_on_clean_lines(spark, scratch_dir):
     t = dt.datetime(2026, 1, 5, 0, 0, 0)
+    # made-up landed lines, one delivered twice and one damaged on purpose
     rows = [
         ("landing/matrix-m/batch-0000/part-0.csv", 1, "1,2,3.5", t, t),
         ("landing/matrix-m/batch-0000/part-0.csv", 2, " 4 , 5 ,-6e2,extra", t, t),
