@@ -22,12 +22,18 @@ def test_resumable_labels_restart(spark, sf_small, scratch_dir, stop):
 
 
 def test_resumable_matmul_restart(spark, sf_small, scratch_dir):
-    assert matrices.resumable_matmul(spark, sf_small, work_dir=scratch_dir, stop_after_join=True) is None
+    assert matrices.resumable_matmul(spark, sf_small, work_dir=scratch_dir, stop_after_buckets=2) is None
     saved = os.path.join(scratch_dir, "partial_products")
-    stamp = os.path.getmtime(os.path.join(saved, "_SUCCESS"))
+    committed = sorted(b for b in os.listdir(saved)
+                       if os.path.exists(os.path.join(saved, b, "_SUCCESS")))
+    assert committed == ["bucket=0", "bucket=1"]
+    stamps = {b: os.path.getmtime(os.path.join(saved, b, "_SUCCESS")) for b in committed}
     result = matrices.resumable_matmul(spark, sf_small, work_dir=scratch_dir)
-    assert os.path.getmtime(os.path.join(saved, "_SUCCESS")) == stamp
+    for b, stamp in stamps.items():
+        assert os.path.getmtime(os.path.join(saved, b, "_SUCCESS")) == stamp
     assert_same_rows(spark_rows(result), duck_rows(sf_small, matrices.PRODUCT_SQL))
+    again = matrices.resumable_matmul(spark, sf_small, work_dir=scratch_dir)
+    assert_same_rows(spark_rows(again), duck_rows(sf_small, matrices.PRODUCT_SQL))
 
 
 def test_strict_labels_reject_dangling_ids(spark, sf_small):
