@@ -5,10 +5,12 @@ long chains make impractical. This uses the alternating large-star /
 small-star method (Kiveris et al., "Connected Components in MapReduce and
 Beyond", SoCC 2014), which needs O(log^2 n) rounds. Links are kept as
 ``(hi, lo)`` pairs with ``hi > lo``; both steps are one aggregate of each
-vertex's smallest smaller neighbour (its ``parent``) and one join, so a
-round costs two shuffles of the link table; join keys that hold a large share
-of the links (a vertex with a huge neighbourhood) are split over several tasks. The loop stops when the links
-form stars around each component's smallest id, which is checked exactly.
+vertex's smallest smaller neighbour (its ``parent``) and one join.
+
+Links and parents are saved as Parquet in each step. The joins then read two
+plain tables of known size: Spark broadcasts a small parent table, and where
+both sides are shuffled, adaptive execution can split the partition of a
+vertex that holds a large share of the links.
 """
 
 from __future__ import annotations
@@ -17,49 +19,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshwork.operators.graph import undirected_links
-from meshwork.operators.iterate import RoundLimitReached, cut
-from meshwork.operators.skew import hot_keys, split_join
-
+from meshwork.operators.iterate import RoundLimitReached, RoundTables
 
-def _parents(links: DataFrame) -> DataFrame:
-    """Smallest smaller neighbour of every vertex that has one."""
-    return links.groupBy("hi").agg(F.min("lo").alias("p"))
 
+def parents(links: DataFrame) -> DataFrame:
+    """Smallest smaller neighbour ``p`` of every vertex ``v`` that has one,
+    with the number ``n`` of its smaller neighbours."""
+    return links.groupBy(F.col("hi").alias("v")).agg(
+        F.min("lo").alias("p"), F.count(F.lit(1)).alias("n")
+    )
 
-def large_star(links: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a vertex to that vertex's parent.
 
-    A vertex with a huge number of larger neighbours (a celebrity with a
-    small id) is a hot join key; its links are split over several tasks.
-    """
-    parent = _parents(links).select(F.col("hi").alias("lo"), F.col("p"))
+def large_star(links: DataFrame, parent: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a vertex to that vertex's parent."""
     return (
-        split_join(links, parent, "lo", hot_keys(links, "lo"), how="left")
+        links.join(parent, links["lo"] == parent["v"], "left")
         .select("hi", F.coalesce("p", "lo").alias("lo"))
         .distinct()
     )
 
 
-def small_star(links: DataFrame) -> DataFrame:
+def small_star(links: DataFrame, parent: DataFrame) -> DataFrame:
     """Connect a vertex and all its smaller neighbours to its smallest one."""
-    parent = _parents(links)
     moved = (
-        split_join(links, parent, "hi", hot_keys(links, "hi"))
+        links.join(parent.where(F.col("n") > 1), links["hi"] == parent["v"])
         .where(F.col("lo") != F.col("p"))
         .select(F.col("lo").alias("hi"), F.col("p").alias("lo"))
     )
-    kept = parent.select("hi", F.col("p").alias("lo"))
+    kept = parent.select(F.col("v").alias("hi"), F.col("p").alias("lo"))
     return moved.unionByName(kept).distinct()
 
 
-def _is_star_forest(links: DataFrame) -> bool:
+def _is_star_forest(parent: DataFrame) -> bool:
     """True when every vertex has at most one smaller neighbour and no vertex
     with a smaller neighbour is itself someone's smaller neighbour."""
-    per_hi = links.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
-    if per_hi.where(F.col("n") > 1).limit(1).count() > 0:
+    if not parent.where(F.col("n") > 1).isEmpty():
         return False
-    inner = links.join(per_hi.select(F.col("hi").alias("lo")), "lo", "left_semi")
-    return inner.limit(1).count() == 0
+    roots = parent.select(F.col("p").alias("v")).distinct()
+    return parent.join(roots, "v", "left_semi").isEmpty()
 
 
 def component_labels(
@@ -72,23 +69,28 @@ def component_labels(
     omitted, the vertex set is the ends of ``edges``. Raises
     ``RoundLimitReached`` instead of returning an unfinished answer.
     """
-    links = cut(undirected_links(edges))
+    tables = RoundTables(edges.sparkSession, "components")
+    links = tables.save("links", undirected_links(edges))
+    parent = tables.save("parents", parents(links))
     rounds = 0
-    while not _is_star_forest(links):
+    while not _is_star_forest(parent):
         if rounds >= max_rounds:
             raise RoundLimitReached(
                 f"connected components did not converge within {max_rounds} rounds"
             )
-        links = cut(large_star(links))
-        links = cut(small_star(links))
+        links = tables.save("links", large_star(links, parent))
+        parent = tables.save("parents", parents(links))
+        links = tables.save("links", small_star(links, parent))
+        parent = tables.save("parents", parents(links))
         rounds += 1
+    tables.drop("links")
     if vertices is None:
         vertices = (
             edges.select(F.col("src").alias("id"))
             .unionByName(edges.select(F.col("dst").alias("id")))
             .distinct()
         )
-    leaf = links.select(F.col("hi").alias("id"), F.col("lo").alias("_root"))
+    leaf = parent.select(F.col("v").alias("id"), F.col("p").alias("_root"))
     return vertices.select("id").join(leaf, "id", "left").select(
         "id", F.coalesce("_root", "id").alias("label")
     )

@@ -10,11 +10,11 @@ the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.operators.skew import split_join
-from meshwork.session import broadcast_row_limit, checkpoint_dir
+from meshwork.session import broadcast_row_limit, checkpoint_dir, new_work_dir
 
 
 class RoundLimitReached(RuntimeError):
@@ -27,6 +27,40 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class RoundTables:
+    """Parquet tables that carry a loop's state from round to round.
+
+    A table read back from Parquet has a size estimate taken from its files.
+    A checkpoint keeps the estimate of the plan that made it, which grows with
+    every join a loop stacks up until planning stalls. Saving a name again
+    removes its earlier table once the new one is complete, so a loop holds
+    one table for each name, in the shared folder that all executors see.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.base = new_work_dir(spark, name)
+        self.saved = 0
+        self.paths: dict[str, str] = {}
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.base}/{name}-{self.saved}"
+        self.saved += 1
+        df.write.parquet(path)
+        before, self.paths[name] = self.paths.get(name), path
+        if before:
+            self._remove(before)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Remove a table that nothing reads any more."""
+        self._remove(self.paths.pop(name))
+
+    def _remove(self, path: str) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def small_side(df: DataFrame, rows: int, row_bytes: int = 24) -> DataFrame:
     """Mark ``df`` for broadcast when its measured row count fits the session's
     broadcast threshold; otherwise leave the choice to a shuffle join.

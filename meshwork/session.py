@@ -28,13 +28,18 @@ DEFAULT_CONF = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "meshwork",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    The cluster's own ``spark.sql.shuffle.partitions`` holds unless
+    ``shuffle_partitions`` is given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
