@@ -102,11 +102,12 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 100
 
     Two classes; each heuristic has a chance of voting clean on clean texts and
     one on junk, both estimated from the votes that are not abstentions. The
-    start takes every heuristic to be right four times in five.
+    start takes signs of junk to be rare in clean texts, while a junk text shows
+    few of the signs there are.
     """
     cast, says_clean = votes != ABSTAIN, votes == CLEAN
-    chance = np.tile([[0.2], [0.8]], votes.shape[1])
-    share = np.array([0.5, 0.5])
+    chance = np.tile([[0.6], [0.98]], votes.shape[1])
+    share = np.array([0.2, 0.8])
     weights = counts / max(counts.sum(), 1)
     for _ in range(rounds):
         logs = np.log(share) + np.stack(
