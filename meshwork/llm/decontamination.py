@@ -26,17 +26,21 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(tokens: Column) -> Column:
-    """Hashes of all masks at all positions, mask after mask; null where a mask
-    runs over the end."""
+def word_hashes(tokens: Column) -> Column:
+    return F.transform(tokens, lambda w: F.xxhash64(w))
+
+
+def seeds(hashes: Column) -> Column:
+    """Hashes of all masks at all positions, mask after mask, of a text's word
+    hashes; null where a mask runs over the end."""
 
     def slide(number: int, mask: str) -> Column:
         ones = [k for k, bit in enumerate(mask) if bit == "1"]
         return F.transform(
-            tokens,
-            lambda w, i: F.when(
-                F.get(tokens, i + len(mask) - 1).isNotNull(),
-                F.xxhash64(F.lit(number), w, *(F.get(tokens, i + k) for k in ones[1:])),
+            hashes,
+            lambda h, i: F.when(
+                F.get(hashes, i + len(mask) - 1).isNotNull(),
+                F.xxhash64(F.lit(number), h, *(F.get(hashes, i + k) for k in ones[1:])),
             ),
         )
 
@@ -68,16 +72,17 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     items = tables.save("items", passages(benchmark))
     known = tables.save(
         "seeds",
-        items.select("item", F.size("item_words").alias("n"), F.posexplode(seeds(F.col("item_words"))))
+        items.select("item", word_hashes(F.col("item_words")).alias("h"))
+        .select("item", F.size("h").alias("n"), F.posexplode(seeds(F.col("h"))))
         .where(F.col("col").isNotNull())
         .select(F.col("col").alias("seed"), "item", (F.col("pos") % F.col("n")).alias("at"))
         .distinct(),
     )
     known = broadcast_if_small(known, SEED_BYTES)
     texts = docs.select("doc_id", "text").withColumn("_key", F.xxhash64("doc_id", "text"))
-    tokens = texts.select("_key", words(F.col("text")).alias("w")).where(F.size("w") > 0)
+    hashed = texts.select("_key", word_hashes(words(F.col("text"))).alias("h")).where(F.size("h") > 0)
     hits = (
-        tokens.select("_key", F.size("w").alias("_n"), F.posexplode(seeds(F.col("w"))).alias("pos", "seed"))
+        hashed.select("_key", F.size("h").alias("_n"), F.posexplode(seeds(F.col("h"))).alias("pos", "seed"))
         .join(known, "seed")
         .select("_key", "item", (F.col("pos") % F.col("_n") - F.col("at")).alias("start"))
     )
