@@ -144,10 +144,12 @@ RECORD_SCHEMA = (
 
 
 def hourly_count_handler(lines: DataFrame, batch_id: int, root: str) -> None:
-    """Counts of this batch's new lines per dataset and file hour."""
+    """Counts of this batch's new lines per dataset and file hour in UTC,
+    whatever the session's time zone."""
+    written = F.unix_timestamp("file_time")
     counts = lines.groupBy(
         ld.dataset_of(F.col("path")).alias("dataset"),
-        F.date_trunc("hour", "file_time").alias("hour"),
+        F.timestamp_seconds(written - F.pmod(written, F.lit(3600))).alias("hour"),
     ).agg(F.count(F.lit(1)).alias("lines"))
     write_batch(counts, root, "hourly_counts", batch_id)
 
