@@ -5,11 +5,12 @@ of a table's rows, so a hash shuffle would give it more than a quarter of an
 average partition. There can be at most ``4 * partitions`` such keys, a bound
 that does not grow with the data, so the hot-key list is safe to broadcast.
 
-Rows of a hot key on one side are spread over ``buckets`` salt values by a
+Rows of a hot key on one side are spread over salt values by a
 hash of the row (deterministic, so a retried task sees the same salts); the
 other side's rows for that key are copied once per salt value. Every pair of
-matching rows still meets exactly once, and no task receives more than about
-``1 / buckets`` of a hot key's rows.
+matching rows still meets exactly once. The number of salt values follows from
+the key's own rows, so no task receives more than about a quarter of an average
+partition of them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Fewest rows of a key worth splitting.
+MIN_HOT_ROWS = 10_000
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -27,32 +32,31 @@ def hot_share(df: DataFrame) -> float:
     return 1.0 / (4 * max(_partitions(df), 1))
 
 
-def hot_keys(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+def hot_keys(
+    df: DataFrame, key: str, rows: int | None = None, least: int = MIN_HOT_ROWS
+) -> DataFrame:
     """Keys of ``df`` holding at least ``hot_share`` of its rows (at most
-    ``4 * shuffle partitions`` of them). ``rows`` is ``df``'s row count when
-    the caller already knows it."""
+    ``4 * shuffle partitions`` of them), with the number of ways ``_ways`` to
+    split each so that a part is of about that share. Keys of fewer than
+    ``least`` rows are light in any task and never hot, so a tiny table
+    does not multiply the rows of a large one. ``rows`` is ``df``'s row count
+    when the caller already knows it."""
     total = df.count() if rows is None else rows
-    threshold = max(int(total * hot_share(df)), 1)
+    threshold = max(int(total * hot_share(df)), least)
     return (
         df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= F.lit(threshold))
-        .select(key)
+        .select(key, F.greatest(F.lit(2), F.ceil(F.col("_n") / threshold)).cast("int").alias("_ways"))
     )
 
 
-def salt_buckets(df: DataFrame) -> int:
-    """How many ways a hot key's rows are split."""
-    return max(2, min(_partitions(df), 64))
-
-
 def split_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
     left_hot: DataFrame,
     right_hot: DataFrame | None = None,
-    buckets: int | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Equi-join of ``left`` and ``right`` on ``key`` with hot keys split.
@@ -66,25 +70,24 @@ def split_join(
         raise ValueError("split_join supports inner, left, left_semi and left_anti joins")
     if how != "inner" and right_hot is not None:
         raise ValueError("only an inner split_join can split keys of the right side")
-    n = buckets or salt_buckets(left)
-    marks = left_hot.select(key).withColumn("_side", F.lit("L"))
+    marks = left_hot.select(key, "_ways").withColumn("_side", F.lit("L"))
     if right_hot is not None:
         marks = marks.unionByName(
-            right_hot.select(key)
+            right_hot.select(key, "_ways")
             .join(left_hot.select(key), key, "left_anti")
             .withColumn("_side", F.lit("R"))
         )
     marks = F.broadcast(marks)
-    every = F.sequence(F.lit(0), F.lit(n - 1))
+    every = F.sequence(F.lit(0), F.col("_ways") - 1)
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:
-        spread = F.array(F.pmod(F.xxhash64(*df.columns), F.lit(n)).cast("int"))
+        spread = F.array(F.pmod(F.xxhash64(*df.columns), F.col("_ways")).cast("int"))
         salt = (
             F.when(F.col("_side") == own, spread)
             .when(F.col("_side") == other, every)
             .otherwise(F.array(F.lit(0)))
         )
-        return df.join(marks, key, "left").withColumn("_salt", F.explode(salt)).drop("_side")
+        return df.join(marks, key, "left").withColumn("_salt", F.explode(salt)).drop("_side", "_ways")
 
     return (
         salted(left, "L", "R")

@@ -15,12 +15,15 @@ from meshwork.operators import graph as g
 from meshwork.operators import labels as lb
 from meshwork.operators.components import component_labels
 from meshwork.operators.iterate import cut, join_frontier
+from meshwork.operators.rank import rank_vertices
 from meshwork.operators.relational import sort_by_key
 from meshwork.operators.skew import hot_keys
+from meshwork.plans.landing import land_adjacency_lines
 from meshwork.schemas import USER_LISTS
 from meshwork.session import new_work_dir
+from meshwork.sources.files import committed_attempt, inputs_key, save_attempt
 from meshwork.sources.tables import read_table, table_path
-from meshwork.sources.text import snapshot, write_key_value, write_tuples
+from meshwork.sources.text import read_adjacency, snapshot, write_key_value, write_tuples
 
 LABEL_ROUNDS = 5
 
@@ -88,7 +91,8 @@ def resumable_vertex_labels(
     rerun, resumes after the last complete round. ``stop_after`` stops a run
     after that round (returns ``None``)."""
     lists = _lists(spark, data_dir)
-    state = state_dir or new_work_dir(spark, "label-rounds")
+    state = (state_dir or new_work_dir(spark, "label-rounds")).rstrip("/")
+    state = f"{state}/{inputs_key(spark, [table_path(data_dir, 'user_lists')])}"
     labels = vertex_labels(lists, state_dir=state, stop_after=stop_after)
     if labels is None:
         return None
@@ -98,18 +102,57 @@ def resumable_vertex_labels(
 def run_component_sizes(
     spark: SparkSession, lists_path: str, intermediate: str, output: str
 ) -> DataFrame:
-    """The whole group-size job: adjacency input, round snapshots ``f0`` to
-    ``f5`` under ``intermediate``, ``label<TAB>size`` lines in label order."""
-    lists = spark.read.schema(USER_LISTS).parquet(lists_path)
-    snapshot(_adjacency(lists), intermediate, "graph")
+    """The whole group-size job: adjacency lists in, ``label<TAB>size`` lines out.
+
+    The lists are a Parquet table or ``id,n1,n2,...`` text. They and the labels
+    after each round are saved under ``intermediate``, in a folder for this
+    state of the input, where a rerun goes on. Lines are in label order.
+    """
+    lists = _read_lists(spark, lists_path)
+    work = f"{intermediate.rstrip('/')}/{inputs_key(spark, [lists_path])}"
+    if committed_attempt(spark, f"{work}/graph") is None:
+        save_attempt(_adjacency(lists), f"{work}/graph")
     labels = lb.propagate_labels(
-        g.vertices(lists), g.internal_arcs(lists), LABEL_ROUNDS, state_dir=intermediate
+        g.vertices(lists), g.internal_arcs(lists), LABEL_ROUNDS, state_dir=work
+    )
+    return _write_sizes(spark, labels, f"{work}/sizes", output)
+
+
+def _read_lists(spark: SparkSession, path: str) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(USER_LISTS).parquet(path)
+    return read_adjacency(spark, path).toDF("user_id", "neighbor_ids")
+
+
+def _write_sizes(spark: SparkSession, labels: DataFrame, stage: str, output: str) -> DataFrame:
+    """Users per label, saved under ``stage`` and written as text in label order."""
+    sizes = spark.read.schema("label bigint, size bigint").parquet(
+        save_attempt(lb.count_by_label(labels), stage)
     )
-    sizes = snapshot(lb.count_by_label(labels), intermediate, "sizes")
     write_key_value(sort_by_key(sizes, "label"), output, ["label"], ["size"])
     return sizes
 
 
+def component_sizes_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group sizes straight from landed adjacency lines.
+
+    Lines whose first field is no id are quarantined; the labelled users are
+    written as ``(label,id,List(n1, n2))`` lines and the sizes as
+    ``label<TAB>size`` lines.
+    """
+    work = new_work_dir(spark, "sizes-from-text")
+    lists = land_adjacency_lines(spark, data_dir, work).select("user_id", "neighbor_ids")
+    labelled = run_vertex_labels(spark, lists, f"{work}/labelled")
+    return _write_sizes(spark, labelled, f"{work}/sizes", f"{work}/output")
+
+
+def user_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every listed user: a listing by an influential user counts
+    for more. Scores sum to 1."""
+    lists = _lists(spark, data_dir)
+    return rank_vertices(g.vertices(lists), g.internal_arcs(lists).where("src <> dst"))
+
+
 def component_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of users carrying each label after five rounds."""
     work = new_work_dir(spark, "component-sizes")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meshwork.functions.text import field, integer_prefix, is_decimal, is_integer, split_fields
 from meshwork.operators import matrix as mx
 from meshwork.session import new_work_dir
-from meshwork.sources.files import is_complete
+from meshwork.sources.files import exists, save_attempt
 from meshwork.sources.tables import read_table
 from meshwork.sources.text import lenient_matrix, snapshot, write_delimited
 
@@ -149,7 +149,7 @@ def append_new(df: DataFrame, table: str, keys: list[str], partition_by: list[st
     return the table's content. Rerunning with the same rows adds nothing."""
     spark = df.sparkSession
     fresh = df
-    if is_complete(spark, table):
+    if exists(spark, table):
         held = spark.read.schema(df.schema).parquet(table).select(*keys)
         fresh = df.join(held, keys, "left_anti")
     writer = fresh.write.mode("append")
@@ -261,11 +261,12 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
 
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None
                              ) -> DataFrame:
-    """Each landed line once, with first arrival and delivery count, appended
-    to a de-duplicated table that a rerun does not grow."""
+    """Each landed line once, with first arrival and delivery count, saved
+    as a new table under ``work_dir``. A rerun counts all deliveries afresh, so
+    lines delivered again since the last one have their new number."""
     work = work_dir or new_work_dir(spark, "dedupe-lines")
     rows = first_deliveries(_raw(spark, data_dir))
-    return append_new(rows, f"{work}/lines", ["path", "line_no"])
+    return spark.read.schema(rows.schema).parquet(save_attempt(rows, f"{work}/lines"))
 
 
 def late_arrivals_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,10 @@ resumable jobs need to find complete saved stages.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -24,3 +27,38 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def inputs_key(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """Short name for a state of the files under ``paths`` and for ``settings``.
+
+    It changes with any file's name, size or time of change, so that a saved
+    stage kept under it is never taken for that of other inputs.
+    """
+    seen = [repr(settings)]
+    for path in paths:
+        fs, hpath = _fs_path(spark, path)
+        files, found = fs.listFiles(hpath, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        seen += [path, *sorted(found)]
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()[:16]
+
+
+def save_attempt(df: DataFrame, stage: str) -> str:
+    """Write ``df`` to a new folder under ``stage`` and return its path. What an
+    earlier, broken attempt left there stays and is never read."""
+    path = f"{stage.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return path
+
+
+def committed_attempt(spark: SparkSession, stage: str) -> str | None:
+    """Path of a committed write under ``stage``, if there is one."""
+    fs, hpath = _fs_path(spark, stage)
+    if fs.exists(hpath):
+        for found in fs.listStatus(hpath):
+            if is_complete(spark, found.getPath().toString()):
+                return found.getPath().toString()
+    return None

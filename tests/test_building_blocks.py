@@ -1,5 +1,6 @@
 """The single-step operators the whole jobs are composed of."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from meshwork.functions import text as tf
@@ -7,6 +8,7 @@ from meshwork.operators import graph as g
 from meshwork.operators import labels as lb
 from meshwork.operators import paths as sp
 from meshwork.operators import relational as rel
+from meshwork.operators.rank import rank_vertices
 from meshwork.operators.skew import hot_keys, split_join
 
 
@@ -65,8 +67,8 @@ def test_split_join_matches_plain_join(spark):
         [(0, 1), (0, 2)] + [(7, 100 + i) for i in range(400)] + [(k, -k) for k in range(1, 40)],
         "k bigint, b bigint",
     )
-    assert [r.k for r in hot_keys(left, "k").collect()] == [0]
-    got = split_join(left, right, "k", hot_keys(left, "k"), hot_keys(right, "k"))
+    assert [r.k for r in hot_keys(left, "k", least=1).collect()] == [0]
+    got = split_join(left, right, "k", hot_keys(left, "k", least=1), hot_keys(right, "k", least=1))
     plain = left.join(right, "k")
     assert sorted(got.select("k", "a", "b").collect()) == sorted(plain.select("k", "a", "b").collect())
     assert got.count() == 500 * 2 + 4 * 401 + 38
@@ -76,8 +78,34 @@ def test_split_join_matches_plain_join(spark):
 def test_split_semi_and_anti_joins(spark):
     left = spark.createDataFrame([(0, i) for i in range(300)] + [(1, 1), (2, 2), (3, 3)], "k bigint, a bigint")
     right = spark.createDataFrame([(0,), (2,)], "k bigint")
-    hot = hot_keys(left, "k")
+    hot = hot_keys(left, "k", least=1)
     for how in ("left_semi", "left_anti", "left"):
         got = split_join(left, right, "k", hot, how=how).select(*left.columns)
         plain = left.join(right, "k", how).select(*left.columns)
         assert sorted(got.collect()) == sorted(plain.collect())
+
+
+def test_tiny_tables_have_no_hot_keys(spark):
+    assert hot_keys(spark.range(5).withColumnRenamed("id", "k"), "k").count() == 0
+
+
+def test_split_follows_the_rows_of_a_key(spark):
+    rows = spark.range(64000).selectExpr("if(id < 32000, 0, if(id < 36000, 1, id)) as k")
+    ways = {r.k: r._ways for r in hot_keys(rows, "k", least=1).collect()}
+    assert ways == {0: 16, 1: 2}
+
+
+def test_scores_follow_listings(spark):
+    arcs = [(1, 2), (1, 3), (2, 3), (3, 1), (4, 3), (5, 4)]
+    ids = range(1, 7)  # 6 neither lists nor is listed
+    wanted = dict.fromkeys(ids, 1 / 6)
+    for _ in range(300):
+        idle = sum(wanted[u] for u in ids if all(u != a for a, _ in arcs))
+        wanted = {
+            v: 0.15 / 6 + 0.85 * (idle / 6 + sum(wanted[a] / sum(x == a for x, _ in arcs) for a, b in arcs if b == v))
+            for v in ids
+        }
+    vertices = spark.createDataFrame([(v,) for v in ids], "id bigint")
+    got = dict(rank_vertices(vertices, spark.createDataFrame(arcs, "src bigint, dst bigint")).collect())
+    assert got == pytest.approx(wanted, rel=1e-3) and sum(got.values()) == pytest.approx(1)
+    assert rank_vertices(vertices.limit(0), spark.createDataFrame([], "src bigint, dst bigint")).count() == 0

@@ -1,5 +1,6 @@
 """Restarted runs give the uninterrupted result; estimates stay within bounds."""
 
+import glob
 import os
 
 import duckdb
@@ -23,19 +24,28 @@ def test_resumable_labels_restart(spark, sf_small, scratch_dir, stop):
 
 def test_resumable_matmul_restart(spark, sf_small, scratch_dir):
     assert matrices.resumable_matmul(spark, sf_small, work_dir=scratch_dir, stop_after_buckets=2) is None
-    saved = os.path.join(scratch_dir, "partial_products")
-    committed = sorted(b for b in os.listdir(saved)
-                       if os.path.exists(os.path.join(saved, b, "_SUCCESS")))
-    assert committed == ["bucket=0", "bucket=1"]
-    stamps = {b: os.path.getmtime(os.path.join(saved, b, "_SUCCESS")) for b in committed}
+    pattern = os.path.join(scratch_dir, "*", "partial_products", "*", "*", "_SUCCESS")
+    stamps = {path: os.path.getmtime(path) for path in glob.glob(pattern)}
+    assert sorted(path.split(os.sep)[-3] for path in stamps) == ["bucket-0", "bucket-1"]
     result = matrices.resumable_matmul(spark, sf_small, work_dir=scratch_dir)
-    for b, stamp in stamps.items():
-        assert os.path.getmtime(os.path.join(saved, b, "_SUCCESS")) == stamp
+    assert len(glob.glob(pattern)) == 4
+    assert all(os.path.getmtime(path) == stamp for path, stamp in stamps.items())
     assert_same_rows(spark_rows(result), duck_rows(sf_small, matrices.PRODUCT_SQL))
     again = matrices.resumable_matmul(spark, sf_small, work_dir=scratch_dir)
     assert_same_rows(spark_rows(again), duck_rows(sf_small, matrices.PRODUCT_SQL))
 
 
+def test_saved_stages_serve_their_own_inputs_only(spark, sf_small, sf_tiny, scratch_dir):
+    for data_dir, buckets in [(sf_tiny, 2), (sf_tiny, 3), (sf_small, 3)]:
+        got = matrices.resumable_matmul(spark, data_dir, work_dir=scratch_dir, buckets=buckets)
+        assert_same_rows(spark_rows(got), duck_rows(data_dir, matrices.PRODUCT_SQL))
+    m, n = (os.path.join(sf_tiny, f"{t}_cells.parquet") for t in "mn")
+    swapped = matrices.PRODUCT_SQL.replace("m_cells", "x").replace("n_cells", "m_cells").replace("x m", "n_cells m")
+    for k, (left, right, sql) in enumerate([(m, n, matrices.PRODUCT_SQL), (n, m, swapped)]):
+        got = matrices.run_sparse_matmul(spark, left, right, f"{scratch_dir}/saved", f"{scratch_dir}/out{k}")
+        assert_same_rows(spark_rows(got), duck_rows(sf_tiny, sql))
+
+
 def test_strict_labels_reject_dangling_ids(spark, sf_small):
     with pytest.raises(ValueError, match="without a line of their own"):
         graphs.vertex_labels_strict(spark, sf_small)

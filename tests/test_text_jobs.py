@@ -1,5 +1,7 @@
 """Whole jobs run on comma-separated text inputs, checking output order and format."""
 
+import datetime as dt
+import glob
 import os
 
 from meshwork.plans import graphs, matrices, roads
@@ -72,5 +74,30 @@ def test_group_size_job_writes_sorted_key_value_lines(spark, scratch_dir):
     sizes = graphs.run_component_sizes(spark, path, os.path.join(scratch_dir, "rounds"), out)
     assert sorted(sizes.collect()) == [(0, 3), (1, 7)]
     assert _lines(spark, out) == ["0\t3", "1\t7"]
-    for k in range(6):
-        assert os.path.exists(os.path.join(scratch_dir, "rounds", f"round={k}", "_SUCCESS"))
+    saved = glob.glob(os.path.join(scratch_dir, "rounds", "*", "round=*", "*", "_SUCCESS"))
+    assert len(saved) == 6
+    text = os.path.join(scratch_dir, "lists")
+    spark.createDataFrame([(f"{v}," + ",".join(map(str, n)),) for v, n in adj.items()], "line string").write.text(text)
+    sizes = graphs.run_component_sizes(spark, text, os.path.join(scratch_dir, "rounds"), f"{out}-text")
+    assert sorted(sizes.collect()) == [(0, 3), (1, 7)]
+
+
+def test_group_sizes_from_landed_lines(spark, scratch_dir):
+    # Invented lines: one delivered twice, one damaged, one that ends at a bad id.
+    lines = ["1,2", "2, 1 ,3,", "3,2", "7,8,x,1", "8", "x,1", " ", "9,50"]
+    when = dt.datetime(2026, 1, 5)
+    rows = [("landing/graph/batch-0000/part-0.csv", k, line, when, when) for k, line in enumerate(lines, 1)]
+    schema = "path string, line_no bigint, line string, file_time timestamp, arrived_at timestamp"
+    spark.createDataFrame([*rows, rows[0]], schema).write.parquet(f"{scratch_dir}/raw_lines.parquet")
+    sizes = graphs.component_sizes_from_text(spark, scratch_dir)
+    assert sorted(sizes.collect()) == [(1, 3), (7, 2), (9, 1)]
+
+
+def test_row_norms_of_a_product(spark, scratch_dir):
+    cells = "i bigint, j bigint, v double"
+    m = [(1, 1, 2.0), (1, 2, 1.0), (2, 1, None), (3, 9, 5.0), (4, 2, 1.0), (4, 2, 1.0)]
+    n = [(1, 1, 3.0), (2, 1, -1.0), (2, 2, 0.0)]
+    for name, rows in (("m_cells", m), ("n_cells", n)):
+        spark.createDataFrame(rows, cells).write.parquet(f"{scratch_dir}/{name}.parquet")
+    norms = matrices.product_row_norms(spark, scratch_dir)
+    assert sorted(norms.collect()) == [(1, 2, 25.0), (2, 1, None), (4, 2, 4.0)]
