@@ -11,9 +11,11 @@ the heuristics abstain or disagree.
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,13 @@ from meshwork.llm.batches import slices, texts
 from meshwork.sources.tables import table_path
 
 CLEAN, JUNK, ABSTAIN = 1, 0, 2
-SIGNS = re.compile(r"[^\w\s]")
-LETTERS = re.compile(r"[^\W\d_]+")
+#: ASCII signs. All bytes of other scripts count as small letters.
+SIGNS = string.punctuation.replace("_", "").encode()
+LETTERS = re.compile(rb"[aA]+|0+")
+KINDS = bytes(
+    ord("0") if 48 <= b < 58 else ord("A") if 65 <= b < 91 else ord("a") if 97 <= b < 123 or b > 127 else b
+    for b in range(256)
+)
 #: Measure of a text, value from which on it speaks for junk, and value up to
 #: which it speaks for a clean text.
 HEURISTICS = (
@@ -42,53 +49,56 @@ CACHE_WORDS = 1 << 19
 MAX_EXAMPLES = 8000
 
 
-def shape(word: str) -> str:
-    """A word with each run of letters as ``a``, ``A`` (all capitals) or ``Aa``."""
-    return LETTERS.sub(lambda m: "A" if m[0].isupper() else "a" if m[0].islower() else "Aa", word[:40])
+def shape(kinds: bytes) -> bytes:
+    """A word's kinds of bytes with each run of digits as ``0`` and each run of
+    letters as ``a``, ``A`` (all capitals) or ``Aa``."""
+    return LETTERS.sub(
+        lambda m: b"0" if m[0][0] == 48 else b"A" if m[0].isupper() else b"a" if m[0].islower() else b"Aa", kinds[:40]
+    )
 
 
 class Reader:
-    """Votes and hashed shapes of texts, remembering the words it has met."""
+    """Votes and hashed shapes of texts, remembering the kinds of words it has met."""
 
     def __init__(self) -> None:
-        self.words: dict[str, tuple[int, bool, bool, bool]] = {}
+        self.known: dict[bytes, tuple[int, bool, bool, bool]] = {}
 
-    def _word(self, word: str) -> tuple[int, bool, bool, bool]:
-        found = self.words.get(word)
+    def _word(self, kinds: bytes) -> tuple[int, bool, bool, bool]:
+        found = self.known.get(kinds)
         if found is None:
-            if len(self.words) > CACHE_WORDS:
-                self.words.clear()
-            key = zlib.crc32(shape(word).encode("utf-8", "surrogatepass")) % (SHAPES - 1)
-            bare = not any(c.isalnum() for c in word)
-            trailing = len(word) > 2 and not (word[-1].isalnum() or word[-2].isalnum())
-            found = self.words[word] = (key, word.isupper() and len(word) > 1, bare, trailing and not bare)
+            if len(self.known) > CACHE_WORDS:
+                self.known.clear()
+            key = zlib.crc32(shape(kinds)) % (SHAPES - 1)
+            bare = not any(c in kinds for c in b"0Aa")
+            trailing = len(kinds) > 2 and not (kinds[-1:].isalnum() or kinds[-2:-1].isalnum())
+            found = self.known[kinds] = (key, kinds.isupper() and len(kinds) > 1, bare, trailing and not bare)
         return found
 
     def read(self, text: str) -> tuple[list[int], np.ndarray]:
         """The heuristics' votes, and how often each hashed shape occurs for each
         word; the last place counts repeats of the word before."""
-        words = text.split()
+        raw = text.encode("utf-8", "surrogatepass")
+        words = raw.split()
         shares = np.zeros(SHAPES, np.float32)
         if not words:
             return [ABSTAIN] * len(HEURISTICS), shares
         size = len(words)
-        counts = Counter(words)
         capitals = bare = trailing = 0
-        for word, n in counts.items():
-            key, is_capital, is_bare, is_trailing = self._word(word)
+        for kinds, n in Counter(raw.translate(KINDS).split()).items():
+            key, is_capital, is_bare, is_trailing = self._word(kinds)
             shares[key] += n
             capitals += n * is_capital
             bare += n * is_bare
             trailing += n * is_trailing
-        repeats = sum(map(str.__eq__, words, words[1:]))
+        repeats = sum(map(eq, words, words[1:]))
         shares[-1] = repeats
         measures = (
-            len(SIGNS.findall(text)) / len(text),
+            (len(raw) - len(raw.translate(None, SIGNS))) / len(text),
             repeats / size,
             capitals / size,
             bare / size,
             trailing / size,
-            max(counts.values()) / size if size >= 20 else 0.2,
+            max(Counter(words).values()) / size if size >= 20 else 0.2,
         )
         votes = [
             JUNK if x >= junk else CLEAN if x <= clean else ABSTAIN
@@ -124,7 +134,8 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 100
 
 
 def fit_scorer(shares: np.ndarray, clean: np.ndarray, steps: int = 300, rate: float = 0.1) -> np.ndarray:
-    """Weights and bias of a logistic scorer for probabilities ``clean``."""
+    """Weights and bias of a logistic scorer for probabilities ``clean``, given in
+    single precision like ``shares``."""
     inputs = np.sqrt(shares)
     weights, bias = np.zeros(SHAPES, np.float32), 0.0
     moment, spread = np.zeros(SHAPES + 1), np.zeros(SHAPES + 1)
@@ -134,7 +145,8 @@ def fit_scorer(shares: np.ndarray, clean: np.ndarray, steps: int = 300, rate: fl
         moment = 0.9 * moment + 0.1 * slope
         spread = 0.999 * spread + 0.001 * slope**2
         move = rate * moment / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
-        weights, bias = (weights - move[:-1]).astype(np.float32), bias - move[-1]
+        # A Python float keeps the products in single precision.
+        weights, bias = (weights - move[:-1]).astype(np.float32), float(bias - move[-1])
     return np.append(weights, bias)
 
 
