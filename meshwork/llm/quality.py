@@ -43,6 +43,8 @@ HEURISTICS = (
     ("words that end in two signs or more", 0.2, 0.02),
     ("share of the commonest word", 0.3, 0.12),
 )
+#: Least chance that a heuristic's vote on a junk text and on a clean one is "clean".
+LEAST = np.array([[0.7], [0.998]])
 SHAPES = 1024
 CACHE_WORDS = 1 << 19
 #: Most documents that the scorer is fitted on.
@@ -113,7 +115,8 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 100
     Two classes; each heuristic has a chance of voting clean on clean texts and
     one on junk, both estimated from the votes that are not abstentions. The
     start takes signs of junk to be rare in clean texts, while a junk text shows
-    few of the signs there are.
+    few of the signs there are. ``LEAST`` keeps it so, or a kind of junk that one
+    heuristic sees would pass as clean because the others see nothing.
     """
     cast, says_clean = votes != ABSTAIN, votes == CLEAN
     chance = np.tile([[0.6], [0.98]], votes.shape[1])
@@ -129,6 +132,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 100
         # One vote of each kind is added, so that no chance becomes 0 or 1.
         total = mass.T @ cast + 2e-3
         chance = (mass.T @ (cast & says_clean) + 1e-3) / total
+        chance = np.maximum(chance, LEAST)
         share = (mass.sum(0) + 1e-3) / (1 + 2e-3)
     return belief[:, CLEAN]
 
