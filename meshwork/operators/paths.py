@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshwork.operators.iterate import RoundLimitReached, cut, join_frontier
-from meshwork.operators.skew import hot_keys, split_join
+from meshwork.operators.skew import hot_keys
+from meshwork.session import broadcast_row_limit
 
 UNREACHED = 1_000_000
 
@@ -112,7 +113,7 @@ def shortest_paths(
     edges: DataFrame,
     sources: DataFrame,
     max_rounds: int | None = None,
-    hops_per_round: int = 3,
+    hops_per_round: int = 5,
 ) -> DataFrame:
     """Exact least total weight ``(source, id, dist)`` from every source.
 
@@ -121,12 +122,14 @@ def shortest_paths(
     on the longest cheapest path; by default the limit is the vertex count,
     past which an improvement proves a negative cycle.
 
-    Each round extends the improved pairs by up to ``hops_per_round`` roads
-    before comparing with the current distances, which divides the number of
-    rounds (and of materialised states) by about that factor; offers that
-    improve nothing are simply discarded by the comparison. The comparison is
-    one union-and-aggregate of the state with the offers, so a round shuffles
-    the state once and materialises it once.
+    A road table whose exact count fits the broadcast budget goes to every task,
+    and a round then extends the improved pairs by up to ``hops_per_round`` roads
+    without shuffling roads or pairs between them. A larger one is joined with the
+    improved pairs alone, one road a round. Either way one union-and-aggregate of
+    the state with the offers shuffles and materialises the state once a round.
+
+    No route without a cycle weighs less than all negative roads together, so a
+    distance below their sum also proves a negative cycle.
     """
     roads = cut(cheapest_roads(edges).select("src", "dst", "weight"))
     hubs = cut(hot_keys(roads, "src"))
@@ -144,34 +147,34 @@ def shortest_paths(
             F.lit(True).alias("improved"),
         )
     )
-    rows = state.count()
+    n_roads, least = roads.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.least("weight", F.lit(0))), F.lit(0))
+    ).first()
+    everywhere = n_roads <= broadcast_row_limit(roads.sparkSession, 24)
+    rows, lowest = state.count(), 0
     rounds = 0
     while rows > 0:
-        if rounds >= max_rounds:
+        if rounds >= max_rounds or lowest < least:
             raise RoundLimitReached(
                 f"distances still improving after {max_rounds} rounds "
                 "(round limit reached or a negative cycle is reachable)"
             )
         frontier = state.where("improved").select("source", F.col("id").alias("src"), "dist")
-        step = (
-            join_frontier(roads, frontier, "src", rows, hubs, 24)
-            .groupBy("source", F.col("dst").alias("id"))
-            .agg(F.min(F.col("dist") + F.col("weight")).alias("offer"))
-        )
-        offers = step
-        for _ in range(1, hops_per_round):
-            step = (
-                split_join(roads, step.select("source", F.col("id").alias("src"), "offer"),
-                           "src", hubs)
-                .groupBy("source", F.col("dst").alias("id"))
-                .agg(F.min(F.col("offer") + F.col("weight")).alias("offer"))
+        offers = None
+        for _ in range(hops_per_round if everywhere else 1):
+            reached = (
+                frontier.join(F.broadcast(roads), "src")
+                if everywhere
+                else join_frontier(roads, frontier, "src", rows, hubs, 24)
             )
-            offers = offers.unionByName(step)
+            step = reached.select("source", F.col("dst").alias("id"), (F.col("dist") + F.col("weight")).alias("dist"))
+            step = step.groupBy("source", "id").agg(F.min("dist").alias("dist"))
+            offers = step if offers is None else offers.unionByName(step)
+            frontier = step.withColumnRenamed("id", "src")
         merged = (
             state.select("source", "id", "dist", F.lit(True).alias("_own"))
             .unionByName(
-                offers.select("source", "id", F.col("offer").alias("dist"),
-                              F.lit(False).alias("_own"))
+                offers.select("source", "id", "dist", F.lit(False).alias("_own"))
             )
             .groupBy("source", "id")
             .agg(
@@ -183,7 +186,8 @@ def shortest_paths(
             "source", "id", "dist",
             (F.col("_old").isNull() | (F.col("dist") < F.col("_old"))).alias("improved"),
         ))
-        rows = state.where("improved").count()
+        rows, lowest = state.where("improved").agg(
+            F.count(F.lit(1)), F.coalesce(F.min("dist"), F.lit(0))
+        ).first()
         rounds += 1
-    state = state.select("source", "id", "dist")
-    return state
+    return state.select("source", "id", "dist")
