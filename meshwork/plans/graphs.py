@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meshwork.operators import graph as g
 from meshwork.operators import labels as lb
 from meshwork.operators.components import component_labels
-from meshwork.operators.iterate import cut, join_frontier
+from meshwork.operators.iterate import RoundTables, cut, join_frontier, small_side
 from meshwork.operators.rank import rank_vertices
 from meshwork.operators.relational import sort_by_key
 from meshwork.operators.skew import hot_keys
@@ -146,6 +146,57 @@ def component_sizes_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_sizes(spark, labelled, f"{work}/sizes", f"{work}/output")
 
 
+def membership_changes(lines: DataFrame) -> DataFrame:
+    """``(batch, id, old_label, new_label)`` of users whose group a batch changed.
+
+    ``lines`` has ``batch``, ``user_id`` and ``neighbor_ids``; batches count in the
+    order of their names, whose list is all that comes to the driver. A batch's
+    links join the groups found before it, so only these links are searched for
+    components, not the whole graph again.
+    """
+    spark = lines.sparkSession
+    tables = RoundTables(spark, "membership")
+    links = tables.save(
+        "links",
+        lines.select("batch", F.col("user_id").alias("src"), F.explode_outer("neighbor_ids").alias("dst"))
+        .select("batch", "src", F.coalesce("dst", "src").alias("dst"))
+        .distinct(),
+    )
+    labels = spark.createDataFrame([], "id bigint, label bigint")
+    changes = spark.createDataFrame([], "batch string, id bigint, old_label bigint, new_label bigint")
+    for row in links.select("batch").distinct().orderBy("batch").collect():
+        new = links.where(F.col("batch") == row["batch"])
+        for end in ("src", "dst"):
+            known = labels.select(F.col("id").alias(end), "label")
+            new = new.join(known, end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+        groups = tables.save("groups", component_labels(tables.save("joined", new.select("src", "dst"))))
+        moved = groups.where(F.col("id") != F.col("label")).select(F.col("id").alias("old_label"), "label")
+        # An id without a group so far stands for itself among the groups.
+        state = labels.select("id", F.col("label").alias("old_label"), F.lit(True).alias("known")).unionByName(
+            groups.join(labels, "id", "left_anti").select("id", F.col("id").alias("old_label"), F.lit(False).alias("known"))
+        )
+        state = tables.save(
+            f"state-{row['batch']}",
+            state.join(small_side(moved, moved.count()), "old_label", "left").select(
+                "id", "known", "old_label", F.coalesce("label", "old_label").alias("new_label")
+            ),
+        )
+        labels = state.select("id", F.col("new_label").alias("label"))
+        changes = changes.unionByName(
+            state.where(F.col("known") & (F.col("old_label") != F.col("new_label"))).select(
+                F.lit(row["batch"]).alias("batch"), "id", "old_label", "new_label"
+            )
+        )
+    return changes
+
+
+def component_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose connected group changed from one landed batch of adjacency
+    lines to the next, with the group before and after."""
+    batch = F.regexp_extract("path", "landing/graph/([^/]+)/", 1)
+    return membership_changes(land_adjacency_lines(spark, data_dir).withColumn("batch", batch))
+
+
 def user_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Influence of every listed user: a listing by an influential user counts
     for more. Scores sum to 1."""

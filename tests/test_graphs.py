@@ -34,3 +34,14 @@ def test_matches_reference_sql(spark, sf_small, job, sql):
 def test_odd_rows(spark, data_root, job, sql):
     odd = os.path.join(data_root, "odd")
     assert_same_rows(spark_rows(job(spark, odd)), duck_rows(odd, sql))
+
+
+def test_membership_changes_follow_the_batches(spark):
+    rows = [
+        ("b1", 5, [6]), ("b1", 8, [9, 9]), ("b1", 20, []), ("b1", 30, None),
+        ("b2", 6, [9]), ("b2", 40, [41]), ("b2", 5, [6]),
+        ("b3", 9, [2]), ("b3", 20, [7]), ("b3", 30, [31]),
+    ]
+    lines = spark.createDataFrame(rows, "batch string, user_id long, neighbor_ids array<long>")
+    found = {tuple(r) for r in jobs.membership_changes(lines).collect()}
+    assert found == {("b2", 8, 8, 5), ("b2", 9, 8, 5), *(("b3", k, 5, 2) for k in (5, 6, 8, 9)), ("b3", 20, 20, 7)}
