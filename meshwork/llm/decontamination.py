@@ -3,11 +3,14 @@
 A mask of ones and zeros slides over the words of benchmark and documents; the
 words under its ones are hashed. A changed word under a zero leaves the hash as
 it was, so passages meet in spite of substitutions. A hit fixes how passage and
-document align, and all words of the passage are then compared in place.
+document align, and all words of the passage are then compared in place. A
+passage leaks if most of its words agree, or most of any ``WINDOW`` in a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,11 @@ from meshwork.sources.tables import table_path
 #: Each has five ones. Together they leave few runs of changes uncovered.
 MASKS = ("11111", "1101011", "11001011")
 SIMILARITY = 0.8
+#: Neighbouring words of a benchmark text that count as a leak by themselves if
+#: enough of them agree: 13 words quoted in a row do.
+WINDOW = 16
+#: Shorter benchmark texts must stand in a document word for word.
+LEAST_WORDS = max(map(len, MASKS))
 SEED_BYTES = 64
 
 
@@ -30,59 +38,75 @@ def word_hashes(tokens: Column) -> Column:
     return F.transform(tokens, lambda w: F.xxhash64(w))
 
 
-def seeds(hashes: Column) -> Column:
-    """Hashes of all masks at all positions, mask after mask, of a text's word
+def seeds(hashes: Column, masks: Sequence[str] = MASKS) -> Column:
+    """Hashes of all ``masks`` at all positions, mask after mask, of a text's word
     hashes; null where a mask runs over the end."""
 
-    def slide(number: int, mask: str) -> Column:
+    def slide(mask: str) -> Column:
         ones = [k for k, bit in enumerate(mask) if bit == "1"]
         return F.transform(
             hashes,
             lambda h, i: F.when(
                 F.get(hashes, i + len(mask) - 1).isNotNull(),
-                F.xxhash64(F.lit(number), h, *(F.get(hashes, i + k) for k in ones[1:])),
+                F.xxhash64(F.lit(int(mask, 2)), h, *(F.get(hashes, i + k) for k in ones[1:])),
             ),
         )
 
-    return F.concat(*(slide(number, mask) for number, mask in enumerate(MASKS)))
+    return F.concat(*map(slide, masks))
 
 
 def passages(benchmark: DataFrame) -> DataFrame:
     """Distinct benchmark texts with their words and smallest ``item_id``.
-    Texts shorter than the longest mask hold no passage and are left out."""
+    Texts without words are left out."""
     return (
         benchmark.select("item_id", words(F.col("text")).alias("item_words"))
         .groupBy("item_words")
         .agg(F.min("item_id").alias("item_id"))
-        .where(F.size("item_words") >= max(map(len, MASKS)))
+        .where(F.size("item_words") > 0)
         .withColumn("item", F.xxhash64("item_words"))
     )
 
 
+def _item_seeds(items: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """``(seed, item, at)`` for each place of each mask in the benchmark texts."""
+    return (
+        items.select("item", word_hashes(F.col("item_words")).alias("h"))
+        .select("item", F.size("h").alias("n"), F.posexplode(seeds(F.col("h"), masks)))
+        .where(F.col("col").isNotNull())
+        .select(F.col("col").alias("seed"), "item", (F.col("pos") % F.col("n")).alias("at"))
+        .distinct()
+    )
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, item_id, start, matches, length)`` for each place in ``docs``
-    where a benchmark text stands with at least ``similarity`` of its words.
+    where a benchmark text stands with at least ``similarity`` of its words, or
+    of any ``WINDOW`` neighbouring ones; one of under ``LEAST_WORDS`` with all.
 
-    ``start`` counts words from 0 and is negative where the document begins
+    ``matches`` counts the words of the whole text that agree. ``start`` counts words from 0 and is negative where the document begins
     inside the passage. Null texts hold nothing; repeated rows and null ids are
     each judged by their own text.
     """
     spark = docs.sparkSession
     tables = RoundTables(spark, "leaks")
     items = tables.save("items", passages(benchmark))
-    known = tables.save(
-        "seeds",
-        items.select("item", word_hashes(F.col("item_words")).alias("h"))
-        .select("item", F.size("h").alias("n"), F.posexplode(seeds(F.col("h"))))
-        .where(F.col("col").isNotNull())
-        .select(F.col("col").alias("seed"), "item", (F.col("pos") % F.col("n")).alias("at"))
-        .distinct(),
-    )
+    # A text with fewer words than a mask has ones is a seed as a whole.
+    size, ones = F.size("item_words"), MASKS[0].count("1")
+    brief = [row[0] for row in items.where(size < ones).select(size).distinct().collect()]
+    known = _item_seeds(items.where(size >= ones), MASKS)
+    for n in brief:
+        known = known.unionByName(_item_seeds(items.where(size == n), ["1" * n]))
+    known = tables.save("seeds", known)
+    masks = [*MASKS, *("1" * n for n in brief)]
     known = broadcast_if_small(known, SEED_BYTES)
     texts = docs.select("doc_id", "text").withColumn("_key", F.xxhash64("doc_id", "text"))
     hashed = texts.select("_key", word_hashes(words(F.col("text"))).alias("h")).where(F.size("h") > 0)
     hits = (
-        hashed.select("_key", F.size("h").alias("_n"), F.posexplode(seeds(F.col("h"))).alias("pos", "seed"))
+        hashed.select("_key", F.size("h").alias("_n"), F.posexplode(seeds(F.col("h"), masks)).alias("pos", "seed"))
         .join(known, "seed")
         .select("_key", "item", (F.col("pos") % F.col("_n") - F.col("at")).alias("start"))
     )
@@ -97,22 +121,27 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = S
         lambda p: F.struct(
             p["item_id"].alias("item_id"),
             p["start"].alias("start"),
-            F.aggregate(
-                F.transform(
-                    p["item_words"], lambda w, i: (F.get("w", p["start"] + i) == w).cast("int")
-                ),
-                F.lit(0),
-                lambda n, same: n + F.coalesce(same, F.lit(0)),
-            ).alias("matches"),
-            F.size(p["item_words"]).alias("length"),
+            F.transform(
+                p["item_words"], lambda w, i: F.get("w", p["start"] + i).eqNullSafe(w).cast("int")
+            ).alias("same"),
         ),
     )
+    matches, length = F.col("matches"), F.col("length")
+    window = F.exists(
+        F.sequence(F.lit(0), F.greatest(length - WINDOW, F.lit(0))),
+        lambda k: _total(F.slice("same", k + 1, WINDOW)) >= WINDOW * similarity,
+    )
     return (
         texts.join(by_text, "_key")
         .select("doc_id", words(F.col("text")).alias("w"), "places")
         .select("doc_id", F.explode(compared).alias("place"))
-        .where(F.col("place.matches") >= F.col("place.length") * similarity)
-        .select("doc_id", "place.*")
+        .select("doc_id", "place.*", _total(F.col("place.same")).alias("matches"), F.size("place.same").alias("length"))
+        .where(
+            F.when(length < LEAST_WORDS, matches == length).otherwise(
+                (matches >= length * similarity) | ((matches >= WINDOW * similarity) & window)
+            )
+        )
+        .drop("same")
     )
 
 
