@@ -47,6 +47,8 @@ HEURISTICS = (
 LEAST = np.array([[0.7], [0.998]])
 SHAPES = 1024
 CACHE_WORDS = 1 << 19
+#: Bytes of a piece of a long word, such as a text without white space. Each has a shape.
+PIECE = 40
 #: Most documents that the scorer is fitted on.
 MAX_EXAMPLES = 8000
 
@@ -55,7 +57,7 @@ def shape(kinds: bytes) -> bytes:
     """A word's kinds of bytes with each run of digits as ``0`` and each run of
     letters as ``a``, ``A`` (all capitals) or ``Aa``."""
     return LETTERS.sub(
-        lambda m: b"0" if m[0][0] == 48 else b"A" if m[0].isupper() else b"a" if m[0].islower() else b"Aa", kinds[:40]
+        lambda m: b"0" if m[0][0] == 48 else b"A" if m[0].isupper() else b"a" if m[0].islower() else b"Aa", kinds
     )
 
 
@@ -63,37 +65,42 @@ class Reader:
     """Votes and hashed shapes of texts, remembering the kinds of words it has met."""
 
     def __init__(self) -> None:
-        self.known: dict[bytes, tuple[int, bool, bool, bool]] = {}
+        self.known: dict[bytes, tuple[list[int], bool, bool, bool]] = {}
 
-    def _word(self, kinds: bytes) -> tuple[int, bool, bool, bool]:
+    def _word(self, kinds: bytes) -> tuple[list[int], bool, bool, bool]:
         found = self.known.get(kinds)
         if found is None:
             if len(self.known) > CACHE_WORDS:
                 self.known.clear()
-            key = zlib.crc32(shape(kinds)) % (SHAPES - 1)
+            keys = [
+                zlib.crc32(shape(kinds[k : k + PIECE])) % (SHAPES - 1) for k in range(0, len(kinds), PIECE)
+            ]
             bare = not any(c in kinds for c in b"0Aa")
             trailing = len(kinds) > 2 and not (kinds[-1:].isalnum() or kinds[-2:-1].isalnum())
-            found = self.known[kinds] = (key, kinds.isupper() and len(kinds) > 1, bare, trailing and not bare)
+            found = self.known[kinds] = (keys, kinds.isupper() and len(kinds) > 1, bare, trailing and not bare)
         return found
 
     def read(self, text: str) -> tuple[list[int], np.ndarray]:
         """The heuristics' votes, and how often each hashed shape occurs for each
-        word; the last place counts repeats of the word before."""
+        piece of a word; the last place counts repeats of the word before."""
         raw = text.encode("utf-8", "surrogatepass")
         words = raw.split()
         shares = np.zeros(SHAPES, np.float32)
         if not words:
             return [ABSTAIN] * len(HEURISTICS), shares
         size = len(words)
-        capitals = bare = trailing = 0
+        pieces = capitals = bare = trailing = 0
         for kinds, n in Counter(raw.translate(KINDS).split()).items():
-            key, is_capital, is_bare, is_trailing = self._word(kinds)
-            shares[key] += n
+            keys, is_capital, is_bare, is_trailing = self._word(kinds)
+            for key in keys:
+                shares[key] += n
+            pieces += n * len(keys)
             capitals += n * is_capital
             bare += n * is_bare
             trailing += n * is_trailing
         repeats = sum(map(eq, words, words[1:]))
-        shares[-1] = repeats
+        shares /= pieces
+        shares[-1] = repeats / size
         measures = (
             (len(raw) - len(raw.translate(None, SIGNS))) / len(text),
             repeats / size,
@@ -106,7 +113,7 @@ class Reader:
             JUNK if x >= junk else CLEAN if x <= clean else ABSTAIN
             for x, (_, junk, clean) in zip(measures, HEURISTICS)
         ]
-        return votes, shares / size
+        return votes, shares
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:

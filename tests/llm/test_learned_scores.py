@@ -25,3 +25,10 @@ def test_quality_is_learned_without_labels(documents, prose):
     found = quality.scored(docs, quality.fit(docs)).collect()
     wrong = [r["doc_id"] for r in found if (r["quality"] >= 0.5) != (r["doc_id"] % 5 > 0)]
     assert len(wrong) <= 6, wrong
+
+
+def test_all_of_a_long_word_counts():
+    reader = quality.Reader()
+    plain, signs = (reader.read("a" * 40 + rest * 200)[1] for rest in ("a", "{;"))
+    assert plain.sum() == 1 and abs(signs.sum() - 1) < 1e-6
+    assert (plain * signs).sum() < 0.2
