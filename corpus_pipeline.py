@@ -18,10 +18,23 @@ from meshwork.session import new_work_dir
 from meshwork.sources.tables import table_path
 
 
-def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """``docs`` without those named in ``ids``. Rows without an id stay."""
-    dropped = RoundTables(docs.sparkSession, name).save("dropped", ids.select("doc_id").distinct())
-    return docs.join(broadcast_if_small(dropped, 16), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame, name: str) -> DataFrame:
+    """``docs``, saved with a ``_key`` for each row. Keys sort by id, nulls last,
+    and differ between rows that repeat an id or have none."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return RoundTables(docs.sparkSession, name).save("rows", docs.withColumn("_key", key))
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("_key").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """``rows`` without those whose keys stand in the ``doc_id`` of ``keys``."""
+    dropped = keys.select(F.col("doc_id.row").alias("_row")).distinct()
+    dropped = RoundTables(rows.sparkSession, name).save("dropped", dropped)
+    left = rows.withColumn("_row", F.col("_key.row")).join(broadcast_if_small(dropped, 16), "_row", "left_anti")
+    return left.drop("_row", "_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +45,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")), "duplicates")
+    rows = _keyed(docs, "duplicates")
+    groups = simhash.near_duplicates(_by_key(rows))
+    return _without(rows, groups.where(F.col("doc_id") != F.col("component_id")), "duplicates")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _without(docs, decontamination.leaked_passages(docs, benchmark), "leaks")
+    rows = _keyed(docs, "leaks")
+    return _without(rows, decontamination.leaked_passages(_by_key(rows), benchmark), "leaks")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
