@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,9 +150,9 @@ class Trees:
 def _compared(block: pa.Table) -> pa.Table:
     """Distances between all sources of one language over one block of words, and
     the block's words that a source uses most above the language's average."""
-    whole = block.filter(pa.compute.is_null(block.column("word")))
+    whole = block.filter(pc.is_null(block.column("word")))
     sources, totals = whole.column("source").to_pylist(), whole.column("n").to_numpy()
-    seen = block.filter(pa.compute.is_valid(block.column("word")))
+    seen = block.filter(pc.is_valid(block.column("word")))
     words = seen.column("word").combine_chunks().dictionary_encode()
     number = {s: k for k, s in enumerate(sources)}
     counts = np.zeros((len(sources), len(words.dictionary)), np.int64)
