@@ -10,6 +10,10 @@ the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +31,23 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_helpers: ContextVar[list[RoundTables] | None] = ContextVar("helpers", default=None)
+
+
+@contextmanager
+def helper_tables_removed() -> Iterator[None]:
+    """Remove every ``RoundTables`` made inside when left. What was computed from
+    them must be saved by then."""
+    made: list[RoundTables] = []
+    before = _helpers.set(made)
+    try:
+        yield
+    finally:
+        _helpers.reset(before)
+        for tables in made:
+            tables.remove()
+
+
 class RoundTables:
     """Parquet tables that carry a loop's state from round to round.
 
@@ -42,6 +63,9 @@ class RoundTables:
         self.base = new_work_dir(spark, name)
         self.saved = 0
         self.paths: dict[str, str] = {}
+        made = _helpers.get()
+        if made is not None:
+            made.append(self)
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.base}/{name}-{self.saved}"
@@ -56,6 +80,11 @@ class RoundTables:
         """Remove a table that nothing reads any more."""
         self._remove(self.paths.pop(name))
 
+    def remove(self) -> None:
+        """Remove all tables and their folder."""
+        self._remove(self.base)
+        self.paths.clear()
+
     def _remove(self, path: str) -> None:
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
