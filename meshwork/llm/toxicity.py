@@ -13,7 +13,6 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +24,13 @@ from meshwork.sources.tables import table_path
 
 BITS = 18
 WORDS = re.compile(r"\w+")
-CACHE_WORDS = 1 << 19
+#: Words whose weights a task remembers. Most have none, so that they take about 15 MB.
+CACHE_WORDS = 1 << 17
 #: Most examples of each kind that a fit takes, whatever the corpus holds.
 MAX_TOXIC = 4000
 MAX_UNLABELLED = 8000
 
 
-@lru_cache(CACHE_WORDS)
 def word_features(word: str) -> tuple[int, ...]:
     """Hashed features of a word: itself and, so that a stem shows in words
     that were never seen, its first four and five letters."""
@@ -167,23 +166,22 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     return fit_positive_unlabelled(_features_of(docs, toxic), _features_of(docs, other), share or 0.0)
 
 
-def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score`` from 0 to 1 (replacing such a column). A null or
-    empty text scores like one without any toxic word."""
-    docs = docs.drop("score")
+def scored(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1 in ``column`` (replacing such a column). A
+    null or empty text scores like one without any toxic word; all of a long one counts."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache: dict[str, tuple[int, ...]] = {}
-        for part in column:
+        for part in parts:
             out = []
             for start in range(0, len(part), 256):
                 out += shared.value.scores([t or "" for t in part[start : start + 256].to_pylist()], cache)
             yield pa.array(out, pa.float64())
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def held_out(doc_id: Column) -> Column:
