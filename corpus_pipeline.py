@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before it kept and returns them
 with the columns of the ``documents`` table; the last returns token ids. Every
-stage's result is written as Parquet and read again, so a stage can be looked
-at, and none is computed twice.
+stage's result is written as Parquet and read again, so that none is computed
+twice. Whatever else a stage saved is removed once its result is complete.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from meshwork.llm import bpe, decontamination, secret_scan, simhash, toxicity
 from meshwork.llm.batches import broadcast_if_small
-from meshwork.operators.iterate import RoundTables
-from meshwork.session import new_work_dir
+from meshwork.operators.iterate import RoundTables, helper_tables_removed
 from meshwork.sources.tables import table_path
 
 
@@ -39,8 +38,8 @@ def _without(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half for toxicity."""
-    scored = toxicity.scored(docs, toxicity.learned(spark, docs, sf_dir))
-    return scored.where(F.col("score") < 0.5).select(*docs.columns)
+    scored = toxicity.scored(docs, toxicity.learned(spark, docs, sf_dir), "_toxicity")
+    return scored.where(F.col("_toxicity") < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +58,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark."""
-    found = secret_scan.scan_versions(docs, f"{new_work_dir(spark, 'secrets')}/ledger")
-    text = secret_scan.redact(F.col("text"), F.col("spans"))
-    masked = found.withColumn("text", text)
+    rest = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars"))).alias("_rest")
+    ledger = f"{RoundTables(spark, 'secrets').base}/ledger"
+    found = secret_scan.scan_versions(docs.select("doc_id", "text", rest), ledger)
+    masked = found.select("_rest.*", secret_scan.redact(F.col("text"), F.col("spans")).alias("text"))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
@@ -85,5 +85,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     tables = RoundTables(spark, "corpus")
     for _, stage in STAGES:
-        docs = tables.save("docs", stage(spark, docs, sf_dir))
+        with helper_tables_removed():
+            docs = tables.save("docs", stage(spark, docs, sf_dir))
     return docs
