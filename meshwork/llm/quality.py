@@ -2,8 +2,9 @@
 
 Simple heuristics each call a text clean, junk, or abstain. Expectation
 maximisation over all documents' votes estimates how often each heuristic is
-right on clean and on junk texts, which turns a pattern of votes into the
-probability that a text is clean (Dawid and Skene, 1979). These probabilities
+right on clean texts and on each kind of junk, which turns a pattern of votes into
+the probability that a text is clean (after Dawid and Skene, 1979). A heuristic
+that no other bears out has no say. These probabilities
 train a linear scorer on hashed word shapes, which also judges texts on which
 the heuristics abstain or disagree.
 """
@@ -28,23 +29,37 @@ from meshwork.sources.tables import table_path
 CLEAN, JUNK, ABSTAIN = 1, 0, 2
 #: ASCII signs. All bytes of other scripts count as small letters.
 SIGNS = string.punctuation.replace("_", "").encode()
+#: Signs that prose seldom has.
+ODD_SIGNS = bytes(set(SIGNS) - set(b".,;:!?'\"()-"))
+CAPITALS = string.ascii_uppercase.encode()
+NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 LETTERS = re.compile(rb"[aA]+|0+")
 KINDS = bytes(
     ord("0") if 48 <= b < 58 else ord("A") if 65 <= b < 91 else ord("a") if 97 <= b < 123 or b > 127 else b
     for b in range(256)
 )
 #: Measure of a text, value from which on it speaks for junk, and value up to
-#: which it speaks for a clean text.
+#: which it speaks for a clean text. Several look at the same flaw in their own
+#: way, so that a flaw that one of them takes for granted is seen by others.
 HEURISTICS = (
     ("signs for each character", 0.12, 0.05),
-    ("words that repeat the word before them", 0.2, 0.02),
-    ("words in capitals", 0.3, 0.1),
+    ("signs that prose seldom has, for each character", 0.03, 0.005),
+    ("characters other than letters and blanks", 0.15, 0.06),
     ("words without a letter or digit", 0.2, 0.03),
     ("words that end in two signs or more", 0.2, 0.02),
+    ("words in capitals", 0.3, 0.1),
+    ("capitals among the letters", 0.4, 0.15),
+    ("words that repeat the word before them", 0.2, 0.02),
+    ("pairs of words that occurred before", 0.5, 0.25),
     ("share of the commonest word", 0.3, 0.12),
 )
-#: Least chance that a heuristic's vote on a junk text and on a clean one is "clean".
-LEAST = np.array([[0.7], [0.998]])
+#: Where an estimate starts: the chance that a heuristic calls a clean text clean,
+#: a junk text of the kind that it looks for, and one of another kind.
+START_CLEAN, START_OWN, START_OTHER = 0.95, 0.2, 0.7
+#: Votes that the start still weighs as much as in the end.
+PRIOR_VOTES = 2
+#: Heuristics that must see a kind of junk to make it one.
+WITNESSES = 2
 SHAPES = 1024
 CACHE_WORDS = 1 << 19
 #: Bytes of a piece of a long word, such as a text without white space. Each has a shape.
@@ -99,14 +114,20 @@ class Reader:
             bare += n * is_bare
             trailing += n * is_trailing
         repeats = sum(map(eq, words, words[1:]))
+        letters = len(raw.translate(None, NO_LETTERS))
+        blanks = len(raw.translate(None, b" \t\n\r\x0b\x0c"))
         shares /= pieces
         shares[-1] = repeats / size
         measures = (
             (len(raw) - len(raw.translate(None, SIGNS))) / len(text),
-            repeats / size,
-            capitals / size,
+            (len(raw) - len(raw.translate(None, ODD_SIGNS))) / len(text),
+            1 - letters / blanks,
             bare / size,
             trailing / size,
+            capitals / size,
+            (len(raw) - len(raw.translate(None, CAPITALS))) / max(letters, 1),
+            repeats / size,
+            1 - len(set(zip(words, words[1:]))) / (size - 1) if size >= 20 else 0.3,
             max(Counter(words).values()) / size if size >= 20 else 0.2,
         )
         votes = [
@@ -116,32 +137,32 @@ class Reader:
         return votes, shares
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """Probability of a clean text for each row of ``votes``, seen ``counts`` times.
+def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of a clean text for each row of ``votes``, seen ``counts`` times,
+    and each heuristic's chance of voting clean on junk and on clean texts.
 
-    Two classes; each heuristic has a chance of voting clean on clean texts and
-    one on junk, both estimated from the votes that are not abstentions. The
-    start takes signs of junk to be rare in clean texts, while a junk text shows
-    few of the signs there are. ``LEAST`` keeps it so, or a kind of junk that one
-    heuristic sees would pass as clean because the others see nothing.
+    Junk comes in kinds, at first one for each heuristic; a kind has its own chances
+    of being called clean. All chances are estimated from the votes that are not
+    abstentions. A kind on which fewer than ``WITNESSES`` heuristics mostly vote junk
+    is put down to the errors of one that can't be relied on, and counts as clean.
     """
     cast, says_clean = votes != ABSTAIN, votes == CLEAN
-    chance = np.tile([[0.6], [0.98]], votes.shape[1])
-    share = np.array([0.2, 0.8])
-    weights = counts / max(counts.sum(), 1)
+    size = votes.shape[1]
+    start = np.full((size + 1, size), START_OTHER)
+    start[0] = START_CLEAN
+    start[np.arange(size) + 1, np.arange(size)] = START_OWN
+    chance, share = start, np.append(0.8, np.full(size, 0.2 / size))
     for _ in range(rounds):
-        logs = np.log(share) + np.stack(
-            [(cast * np.log(np.where(says_clean, c, 1 - c))).sum(1) for c in chance], 1
-        )
+        logs = np.log(share) + says_clean @ np.log(chance).T + (cast & ~says_clean) @ np.log(1 - chance).T
         belief = np.exp(logs - logs.max(1, keepdims=True))
         belief /= belief.sum(1, keepdims=True)
-        mass = belief * weights[:, None]
-        # One vote of each kind is added, so that no chance becomes 0 or 1.
-        total = mass.T @ cast + 2e-3
-        chance = (mass.T @ (cast & says_clean) + 1e-3) / total
-        chance = np.maximum(chance, LEAST)
-        share = (mass.sum(0) + 1e-3) / (1 + 2e-3)
-    return belief[:, CLEAN]
+        mass = (belief * counts[:, None]).T
+        chance = (mass @ (cast & says_clean) + PRIOR_VOTES * start) / (mass @ cast + PRIOR_VOTES)
+        share = (mass.sum(1) + 1) / (mass.sum() + size + 1)
+    clean = (chance < 0.5).sum(1) < WITNESSES
+    masses = np.stack([mass[~clean].sum(0), mass[clean].sum(0)])
+    accuracy = (masses @ (cast & says_clean) + 1) / (masses @ cast + 2)
+    return belief[:, clean].sum(1), accuracy
 
 
 def fit_scorer(shares: np.ndarray, clean: np.ndarray, steps: int = 300, rate: float = 0.1) -> np.ndarray:
@@ -182,7 +203,7 @@ def fit(docs: DataFrame) -> np.ndarray:
     if not patterns:
         return np.zeros(SHAPES + 1)
     votes = np.array([[int(v) for v in row["votes"]] for row in patterns])
-    belief = estimate_accuracies(votes, np.array([row["count"] for row in patterns], float))
+    belief, _ = estimate_accuracies(votes, np.array([row["count"] for row in patterns], float))
     clean = {row["votes"]: p for row, p in zip(patterns, belief)}
     ids = docs.select("doc_id").where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"))
     chosen = docs.join(F.broadcast(ids.limit(MAX_EXAMPLES)), "doc_id", "left_semi")
