@@ -16,6 +16,7 @@ import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 from operator import eq
 
 import numpy as np
@@ -141,25 +142,32 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 200
     """Probability of a clean text for each row of ``votes``, seen ``counts`` times,
     and each heuristic's chance of voting clean on junk and on clean texts.
 
-    Junk comes in kinds, at first one for each heuristic; a kind has its own chances
-    of being called clean. All chances are estimated from the votes that are not
+    Junk comes in kinds, at first one for each ``WITNESSES`` heuristics; a kind has its
+    own chances of being called clean. All chances are estimated from the votes that are not
     abstentions. A kind on which fewer than ``WITNESSES`` heuristics mostly vote junk
-    is put down to the errors of one that can't be relied on, and counts as clean.
+    is put down to their errors and counts as clean. A heuristic is no witness if most
+    of its votes for junk fall on such texts.
     """
     cast, says_clean = votes != ABSTAIN, votes == CLEAN
     size = votes.shape[1]
-    start = np.full((size + 1, size), START_OTHER)
+    own = list(combinations(range(size), WITNESSES))
+    start = np.full((len(own) + 1, size), START_OTHER)
     start[0] = START_CLEAN
-    start[np.arange(size) + 1, np.arange(size)] = START_OWN
-    chance, share = start, np.append(0.8, np.full(size, 0.2 / size))
+    for kind, seen_by in enumerate(own, 1):
+        start[kind, list(seen_by)] = START_OWN
+    chance, share = start, np.append(0.8, np.full(len(own), 0.2 / len(own)))
     for _ in range(rounds):
         logs = np.log(share) + says_clean @ np.log(chance).T + (cast & ~says_clean) @ np.log(1 - chance).T
         belief = np.exp(logs - logs.max(1, keepdims=True))
         belief /= belief.sum(1, keepdims=True)
         mass = (belief * counts[:, None]).T
         chance = (mass @ (cast & says_clean) + PRIOR_VOTES * start) / (mass @ cast + PRIOR_VOTES)
-        share = (mass.sum(1) + 1) / (mass.sum() + size + 1)
-    clean = (chance < 0.5).sum(1) < WITNESSES
+        share = (mass.sum(1) + 1) / (mass.sum() + len(share))
+    borne_out = np.ones(size, bool)
+    for _ in range(size):
+        clean = ((chance < 0.5) & borne_out).sum(1) < WITNESSES
+        junk_votes = mass @ (cast & ~says_clean)
+        borne_out &= junk_votes[~clean].sum(0) >= junk_votes.sum(0) / 2
     masses = np.stack([mass[~clean].sum(0), mass[clean].sum(0)])
     accuracy = (masses @ (cast & says_clean) + 1) / (masses @ cast + 2)
     return belief[:, clean].sum(1), accuracy
