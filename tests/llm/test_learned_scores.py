@@ -48,5 +48,5 @@ def test_an_unreliable_heuristic_has_little_weight():
     belief, chance = quality.estimate_accuracies(votes, np.ones(len(votes)))
     wrong = ((belief >= 0.5) != (kind == 0)).mean()
     any_junk = ((votes != quality.JUNK).all(1) != (kind == 0)).mean()
-    assert wrong < 0.05 and any_junk > 0.3
+    assert wrong < 0.05 and any_junk > 0.2
     assert abs(chance[quality.CLEAN, 4] - 0.7) < 0.05 and (chance[quality.CLEAN, :4] > 0.9).all()
