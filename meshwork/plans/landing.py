@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meshwork.functions.text import field, integer_prefix, is_decimal, is_integer, split_fields
 from meshwork.operators import matrix as mx
 from meshwork.session import new_work_dir
-from meshwork.sources.files import exists, save_attempt
+from meshwork.sources.files import exists
 from meshwork.sources.tables import read_table
 from meshwork.sources.text import lenient_matrix, snapshot, write_delimited
 
@@ -261,12 +261,16 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
 
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None
                              ) -> DataFrame:
-    """Each landed line once, with first arrival and delivery count, saved
-    as a new table under ``work_dir``. A rerun counts all deliveries afresh, so
-    lines delivered again since the last one have their new number."""
+    """Each landed line once, with first arrival and delivery count, kept in a
+    table under ``work_dir``. A rerun over the same input adds nothing to it. A line
+    delivered again since the last run gets one more row there, with its new
+    count, which stands for it from then on."""
     work = work_dir or new_work_dir(spark, "dedupe-lines")
     rows = first_deliveries(_raw(spark, data_dir))
-    return spark.read.schema(rows.schema).parquet(save_attempt(rows, f"{work}/lines"))
+    kept = append_new(rows, f"{work}/lines", ["path", "line_no", "first_arrived", "deliveries"])
+    known = F.struct("deliveries", "line", "file_time", "first_arrived")
+    latest = kept.groupBy("path", "line_no").agg(F.max(known).alias("known"))
+    return latest.select("path", "line_no", "known.line", "known.file_time", "known.first_arrived", "known.deliveries")
 
 
 def late_arrivals_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import datetime
 import os
 from collections import Counter
 
@@ -110,6 +111,24 @@ def test_dedupe_and_late_arrivals_match_sql(spark, data_dir):
     )
 
 
+def test_a_rerun_stores_no_line_again(spark, scratch_dir):
+    columns = "path string, line_no long, line string, file_time timestamp, arrived_at timestamp"
+    written = datetime.datetime(2026, 1, 5)
+    first = [("a", k, f"{k},", written, written + datetime.timedelta(hours=k)) for k in range(5)]
+    again = [("a", 3, "3,", written, written + datetime.timedelta(days=2)), ("b", 0, "", written, written)]
+    for name, rows in (("once", first), ("later", first + again)):
+        spark.createDataFrame(rows, columns).write.parquet(f"{scratch_dir}/{name}/raw_lines.parquet")
+
+    def run(name):
+        found = jobs.dedupe_redelivered_lines(spark, f"{scratch_dir}/{name}", f"{scratch_dir}/work").collect()
+        stored = spark.read.parquet(f"{scratch_dir}/work/lines").count()
+        return {(r["path"], r["line_no"]): r["deliveries"] for r in found}, stored
+
+    once = {("a", k): 1 for k in range(5)}
+    assert [run("once"), run("once")] == [(once, 5)] * 2
+    assert [run("later"), run("later")] == [(once | {("a", 3): 2, ("b", 0): 1}, 7)] * 2
+
+
 def test_untyped_matmul_from_lines(spark, data_dir, lines):
     m, n = [], []
     for path, no, line, ds in lines:
