@@ -9,6 +9,8 @@ from meshwork.operators import paths as sp
 from meshwork.operators.components import component_labels
 from meshwork.operators.iterate import cut
 from meshwork.operators.relational import sort_by_key
+from meshwork.operators.routes import shortest_routes
+from meshwork.operators.spanning import cheapest_network
 from meshwork.schemas import ROAD_EDGES
 from meshwork.session import new_work_dir
 from meshwork.sources.tables import read_table, table_path
@@ -79,6 +81,17 @@ def multi_source_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame
     return sp.shortest_paths(roads, _sources(roads, HUB_IDS)).select("source", "id", "dist")
 
 
+def shortest_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest route, city by city, from city 0 to every city it reaches."""
+    return shortest_routes(_roads(spark, data_dir), SOURCE_CITY)
+
+
+def cheapest_road_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest roads that keep every city connected to all that it is
+    connected to now, for deciding which roads to keep up."""
+    return cheapest_network(_roads(spark, data_dir))
+
+
 def hub_to_hub_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance table between different hub cities over the whole network."""
     roads = _roads(spark, data_dir)
