@@ -27,6 +27,7 @@ WINDOW = 16
 #: Shorter benchmark texts must stand in a document word for word.
 LEAST_WORDS = max(map(len, MASKS))
 SEED_BYTES = 64
+ITEM_BYTES = 1024
 
 
 def words(text: Column) -> Column:
@@ -87,8 +88,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     where a benchmark text stands with at least ``similarity`` of its words, or
     of any ``WINDOW`` neighbouring ones; one of under ``LEAST_WORDS`` with all.
 
-    ``matches`` counts the words of the whole text that agree. ``start`` counts words from 0 and is negative where the document begins
-    inside the passage. Null texts hold nothing; repeated rows and null ids are
+    ``matches`` counts the words of the whole text that agree. ``start`` counts words
+    from 0 and is negative where the document begins inside the passage. Texts may be
+    of any length. Null texts hold nothing; repeated rows and null ids are
     each judged by their own text.
     """
     spark = docs.sparkSession
@@ -111,37 +113,29 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = S
         .select("_key", "item", (F.col("pos") % F.col("_n") - F.col("at")).alias("start"))
     )
     places = tables.save("places", hits.distinct())
-    by_text = (
-        places.join(items, "item")
-        .groupBy("_key")
-        .agg(F.collect_list(F.struct("item_id", "start", "item_words")).alias("places"))
-    )
-    compared = F.transform(
-        "places",
-        lambda p: F.struct(
-            p["item_id"].alias("item_id"),
-            p["start"].alias("start"),
-            F.transform(
-                p["item_words"], lambda w, i: F.get("w", p["start"] + i).eqNullSafe(w).cast("int")
-            ).alias("same"),
-        ),
+    by_text = places.groupBy("_key").agg(F.collect_list(F.struct("item", "start")).alias("places"))
+    # Each place has a row of its own before it meets the words of its benchmark text.
+    placed = (
+        texts.join(by_text, "_key")
+        .select("doc_id", words(F.col("text")).alias("w"), F.explode("places").alias("place"))
+        .select("doc_id", "w", "place.*")
+        .join(broadcast_if_small(items, ITEM_BYTES), "item")
     )
+    same = F.transform("item_words", lambda w, i: F.get("w", F.col("start") + i).eqNullSafe(w).cast("int"))
     matches, length = F.col("matches"), F.col("length")
     window = F.exists(
         F.sequence(F.lit(0), F.greatest(length - WINDOW, F.lit(0))),
         lambda k: _total(F.slice("same", k + 1, WINDOW)) >= WINDOW * similarity,
     )
     return (
-        texts.join(by_text, "_key")
-        .select("doc_id", words(F.col("text")).alias("w"), "places")
-        .select("doc_id", F.explode(compared).alias("place"))
-        .select("doc_id", "place.*", _total(F.col("place.same")).alias("matches"), F.size("place.same").alias("length"))
+        placed.select("doc_id", "item_id", "start", same.alias("same"))
+        .withColumns({"matches": _total(F.col("same")), "length": F.size("same")})
         .where(
             F.when(length < LEAST_WORDS, matches == length).otherwise(
                 (matches >= length * similarity) | ((matches >= WINDOW * similarity) & window)
             )
         )
-        .drop("same")
+        .select("doc_id", "item_id", "start", "matches", "length")
     )
 
 

@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshwork.llm.batches import broadcast_if_small
 from meshwork.session import new_work_dir
 from meshwork.sources.tables import table_path
 
@@ -28,6 +29,8 @@ RULES = (
     ("hex", r"[0-9a-f]+", 0, 16),
 )
 RULES_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]
+#: Taken for one content's secrets in a broadcast.
+FOUND_BYTES = 256
 SPAN = "struct<start:int,rule:int,end:int>"
 LEDGER = f"blob string, rules string, spans array<{SPAN}>"
 
@@ -129,7 +132,8 @@ def scan_versions(versions: DataFrame, ledger: str, key: str = "doc_id") -> Data
         .select("blob", "spans")
         .dropDuplicates(["blob"])
     )
-    return addressed.join(found, "blob", "left").withColumn(
+    # Secrets are rare, so that texts seldom move for them, nor copies of one to one task.
+    return addressed.join(broadcast_if_small(found, FOUND_BYTES), "blob", "left").withColumn(
         "spans", F.coalesce("spans", F.array().cast(f"array<{SPAN}>"))
     )
 
