@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meshwork.operators.skew import hot_keys, split_join
+
 
 def vertices(lists: DataFrame) -> DataFrame:
     """Distinct ``id`` of the users that have a line of their own."""
@@ -30,11 +32,21 @@ def arcs(lists: DataFrame) -> DataFrame:
     return adjacency_to_edges(lists).distinct()
 
 
+def _by_listed_users(links: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``links`` with the users that ``dst`` names. Users whom
+    a large share of all lists name are split over several tasks."""
+    users = vertices(lists).select(F.col("id").alias("dst"))
+    return split_join(links, users, "dst", hot_keys(adjacency_to_edges(lists), "dst"), how=how)
+
+
 def internal_arcs(lists: DataFrame) -> DataFrame:
     """Distinct arcs whose target also has a line of its own."""
-    return arcs(lists).join(
-        vertices(lists).select(F.col("id").alias("dst")), "dst", "left_semi"
-    ).select("src", "dst")
+    return _by_listed_users(arcs(lists), lists, "left_semi").select("src", "dst")
+
+
+def dangling_arcs(lists: DataFrame) -> DataFrame:
+    """Distinct arcs whose target has no line of its own."""
+    return _by_listed_users(arcs(lists), lists, "left_anti").select("src", "dst")
 
 
 def symmetrize(edges: DataFrame) -> DataFrame:
@@ -70,12 +82,9 @@ def merge_adjacency(lists: DataFrame) -> DataFrame:
 
 def dangling_neighbors(lists: DataFrame) -> DataFrame:
     """Listed ids with no line of their own: ``id, arcs, listers``."""
-    listed = adjacency_to_edges(lists)
-    per_lister = listed.groupBy(F.col("dst").alias("id"), "src").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    missing = per_lister.join(vertices(lists), "id", "left_anti")
-    return missing.groupBy("id").agg(
+    per_lister = adjacency_to_edges(lists).groupBy("dst", "src").agg(F.count(F.lit(1)).alias("_n"))
+    missing = _by_listed_users(per_lister, lists, "left_anti")
+    return missing.groupBy(F.col("dst").alias("id")).agg(
         F.sum("_n").alias("arcs"), F.count(F.lit(1)).alias("listers")
     )
 

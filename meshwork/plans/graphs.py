@@ -63,19 +63,13 @@ def vertex_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_vertex_labels(spark, _lists(spark, data_dir), f"{work}/output")
 
 
-def dangling_ids(lists: DataFrame) -> DataFrame:
-    return g.arcs(lists).select(F.col("dst").alias("id")).join(
-        g.vertices(lists), "id", "left_anti"
-    )
-
-
 def vertex_labels_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``vertex_labels_job`` but refuses input with dangling neighbours.
 
     The check runs before any round and names offending ids.
     """
     lists = _lists(spark, data_dir)
-    found = [r.id for r in dangling_ids(lists).limit(5).collect()]
+    found = [r.dst for r in g.dangling_arcs(lists).limit(5).collect()]
     if found:
         raise ValueError(f"listed users without a line of their own, e.g. {found}")
     return labelled_graph(lists, vertex_labels(lists))
@@ -229,7 +223,7 @@ def neighbor_component_sizes_job(spark: SparkSession, data_dir: str) -> DataFram
         new_work_dir(spark, "neighbor-sizes"),
         "sizes",
     )
-    write_tuples(sort_by_key(sizes, "label"), new_work_dir(spark, "neighbor-sizes-out"))
+    write_tuples(sort_by_key(sizes, "label"), f"{new_work_dir(spark, 'neighbor-sizes-out')}/output")
     return sizes
 
 

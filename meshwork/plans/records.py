@@ -54,7 +54,7 @@ def run_employee_department_join(
     departments = _read(spark, departments_path, DEPARTMENTS, DEPARTMENT_SCHEMA)
     pairs = rel.join_records(employees, departments, "dno")
     saved = f"{output.rstrip('/')}_table"
-    pairs.write.mode("overwrite").parquet(saved)
+    pairs.write.parquet(saved)
     result = spark.read.schema("dno int, ename string, dname string").parquet(saved)
     write_key_value(result, output, ["dno"], ["ename", "dname"])
     return result

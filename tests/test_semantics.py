@@ -214,6 +214,19 @@ def test_writers_round_trip(spark, scratch_dir):
     assert sorted(snap.collect(), key=str) == sorted(cells.collect(), key=str)
 
 
+def test_writers_keep_what_stands_at_their_target(spark, scratch_dir):
+    cells = spark.createDataFrame([(0, 0, 7.0)], CELLS)
+    out = os.path.join(scratch_dir, "kept")
+    tx.write_key_value(cells, out, ["i", "j"], ["v"])
+    for write in (lambda: tx.write_key_value(cells, out, ["i"], ["v"]), lambda: tx.write_delimited(cells, out),
+                  lambda: tx.write_tuples(cells, out), lambda: tx.snapshot(cells, scratch_dir, "kept")):
+        with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+            write()
+    assert [r.value for r in spark.read.text(out).collect()] == ["0,0\t7.0"]
+    tx.write_delimited(cells, out, mode="overwrite")
+    assert [r.value for r in spark.read.text(out).collect()] == ["0\t0\t7.0"]
+
+
 def test_loops_without_broadcast_match_sql(spark, sf_small):
     """With broadcasting disabled every frontier join shuffles and splits the
     hot senders; the results must not change."""
