@@ -9,6 +9,7 @@ passage leaks if most of its words agree, or most of any ``WINDOW`` in a row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,19 +40,19 @@ def word_hashes(tokens: Column) -> Column:
     return F.transform(tokens, lambda w: F.xxhash64(w))
 
 
-def seeds(hashes: Column, masks: Sequence[str] = MASKS) -> Column:
+def pair_hashes(hashes: Column) -> Column:
+    """Hash of every word hash with the next one."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
+
+
+def seeds(hashes: Column, pairs: Column, masks: Sequence[str] = MASKS) -> Column:
     """Hashes of all ``masks`` at all positions, mask after mask, of a text's word
-    hashes; null where a mask runs over the end."""
+    hashes. Neighbouring ones of a mask are read as one of ``pairs``, its
+    ``pair_hashes``. A mask that runs over the end hashes what is there."""
 
     def slide(mask: str) -> Column:
-        ones = [k for k, bit in enumerate(mask) if bit == "1"]
-        return F.transform(
-            hashes,
-            lambda h, i: F.when(
-                F.get(hashes, i + len(mask) - 1).isNotNull(),
-                F.xxhash64(F.lit(int(mask, 2)), h, *(F.get(hashes, i + k) for k in ones[1:])),
-            ),
-        )
+        ones = [(m.start(), pairs if len(m[0]) == 2 else hashes) for m in re.finditer("11?", mask)]
+        return F.transform(hashes, lambda _, i: F.xxhash64(F.lit(int(mask, 2)), *(F.get(c, i + k) for k, c in ones)))
 
     return F.concat(*map(slide, masks))
 
@@ -69,12 +70,15 @@ def passages(benchmark: DataFrame) -> DataFrame:
 
 
 def _item_seeds(items: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """``(seed, item, at)`` for each place of each mask in the benchmark texts."""
+    """``(seed, item, at)`` for each place in the benchmark texts where a mask fits."""
+    length = F.get(F.array(*(F.lit(len(mask)) for mask in masks)), F.floor(F.col("pos") / F.col("n")).cast("int"))
     return (
         items.select("item", word_hashes(F.col("item_words")).alias("h"))
-        .select("item", F.size("h").alias("n"), F.posexplode(seeds(F.col("h"), masks)))
-        .where(F.col("col").isNotNull())
-        .select(F.col("col").alias("seed"), "item", (F.col("pos") % F.col("n")).alias("at"))
+        .withColumn("pairs", pair_hashes(F.col("h")))
+        .select("item", F.size("h").alias("n"), F.posexplode(seeds(F.col("h"), F.col("pairs"), masks)))
+        .withColumn("at", F.col("pos") % F.col("n"))
+        .where(F.col("at") + length <= F.col("n"))
+        .select(F.col("col").alias("seed"), "item", "at")
         .distinct()
     )
 
@@ -107,8 +111,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     known = broadcast_if_small(known, SEED_BYTES)
     texts = docs.select("doc_id", "text").withColumn("_key", F.xxhash64("doc_id", "text"))
     hashed = texts.select("_key", word_hashes(words(F.col("text"))).alias("h")).where(F.size("h") > 0)
+    hashed = hashed.withColumn("pairs", pair_hashes(F.col("h")))
     hits = (
-        hashed.select("_key", F.size("h").alias("_n"), F.posexplode(seeds(F.col("h"), masks)).alias("pos", "seed"))
+        hashed.select("_key", F.size("h").alias("_n"), F.posexplode(seeds(F.col("h"), F.col("pairs"), masks)).alias("pos", "seed"))
         .join(known, "seed")
         .select("_key", "item", (F.col("pos") % F.col("_n") - F.col("at")).alias("start"))
     )
