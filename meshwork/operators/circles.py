@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshwork.operators.iterate import RoundTables
-from meshwork.operators.skew import hot_keys, split_join
+from meshwork.operators.skew import deal, hot_keys, split_join
 
 
 def _paths(arcs: DataFrame) -> DataFrame:
@@ -51,21 +51,85 @@ def triangles(links: DataFrame) -> DataFrame:
     return degrees.join(corners, "id", "left").select("id", "links", F.coalesce("triangles", F.lit(0)).alias("triangles"))
 
 
+def path_counts(arcs: DataFrame) -> DataFrame:
+    """``(id, links, paths)``: how many each user lists and how many pairs of arcs lead
+    past it."""
+    ends = arcs.select(F.col("src").alias("id"), F.lit(1).alias("_out"), F.lit(0).alias("_in")).unionByName(
+        arcs.select(F.col("dst").alias("id"), F.lit(0).alias("_out"), F.lit(1).alias("_in"))
+    )
+    degrees = ends.groupBy("id").agg(F.sum("_out").alias("links"), F.sum("_in").alias("_in"))
+    return degrees.select("id", "links", (F.col("links") * F.col("_in")).alias("paths"))
+
+
+def _favourites(users: DataFrame, arcs: DataFrame, most: int) -> DataFrame:
+    """``(src, dst, common)``: for each of ``users``, those whom most of its crowded
+    contacts list, long enough that ``most`` remain without the user and its contacts.
+
+    ``users`` has ``src``, its ``crowd`` of contacts and the ``links`` it has in all. The
+    list is made once for all users with the same crowd.
+    """
+    crowds = users.groupBy("crowd").agg(F.max("links").alias("_longest"))
+    listed = crowds.select("crowd", "_longest", F.explode("crowd").alias("src")).join(arcs, "src")
+    order = Window.partitionBy("crowd").orderBy(F.desc("common"), "dst")
+    best = (
+        listed.groupBy("crowd", "dst")
+        .agg(F.count(F.lit(1)).alias("common"), F.first("_longest").alias("_longest"))
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= F.col("_longest") + most + 1)
+        .select("crowd", "place", "dst", "common")
+    )
+    places = F.explode(F.sequence(F.lit(1), (F.col("links") + most + 1).cast("int")))
+    return users.select("src", "crowd", places.alias("place")).join(best, ["crowd", "place"]).select("src", "dst", "common")
+
+
 def suggestions(arcs: DataFrame, most: int) -> DataFrame:
     """``(id, rank, suggested, shared)``: for each user the ``most`` users whom it doesn't
     list and whom most of those it lists do, ties by smaller id.
 
-    ``arcs`` has distinct ``src`` and ``dst`` without self-links. Users already listed
-    are marked in the same grouping that counts the paths. The ranks keep ``most``
-    rows of a user in each task before they are sent on.
+    ``arcs`` has distinct ``src`` and ``dst`` without self-links. A user is crowded if more
+    paths lead past it than there are arcs in all; fewer than the square root of the arcs
+    are. These paths grow with the square of the arcs and are not followed. A user's best
+    are either at the end of another path, which then also counts the crowded contacts
+    that list them, or among the first whom its crowded contacts list. All rows of a
+    user meet in one shuffle, where users already listed are left out.
     """
-    arcs = RoundTables(arcs.sparkSession, "suggestions").save("arcs", arcs.select("src", "dst"))
-    found = _paths(arcs).where(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1).alias("path"))
+    tables = RoundTables(arcs.sparkSession, "suggestions")
+    arcs = tables.save("arcs", arcs.select("src", "dst"))
+    counts = tables.save("counts", path_counts(arcs))
+    many = F.col("paths") > arcs.count()
+    crowd = F.broadcast(tables.save("crowded", counts.where(many).select("id")))
+    followed = counts.agg(F.sum(F.when(many, 0).otherwise(F.col("paths")) + F.col("links"))).first()[0] or 0
+    via_crowd = arcs.join(crowd, arcs["dst"] == crowd["id"], "left_semi")
+    users = tables.save("users", via_crowd.groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("crowd")))
+    by_crowd = arcs.join(crowd, arcs["src"] == crowd["id"], "left_semi")
+    fans = tables.save("fans", by_crowd.groupBy("dst").agg(F.collect_list("src").alias("fans")))
+
+    first = arcs.join(crowd, arcs["dst"] == crowd["id"], "left_anti").join(users, "src", "left")
+    first = first.select("src", F.col("dst").alias("via"), "crowd")
+    second = split_join(arcs, fans, "dst", hot_keys(arcs, "dst"), how="left")
+    second = second.select(F.col("src").alias("via"), "dst", "fans")
+    common = F.coalesce(F.size(F.array_intersect("crowd", "fans")).cast("long"), F.lit(0))
+    common = F.when(F.col("crowd").isNotNull() & F.col("fans").isNotNull(), common).otherwise(0)
+    paths = split_join(first, second, "via", hot_keys(first, "via")).select(
+        "src", "dst", F.lit(1).alias("path"), common.alias("common")
+    )
+
+    links = counts.select(F.col("id").alias("src"), "links")
+    favourites = _favourites(users.join(links, "src"), arcs, most)
+    found = (
+        paths.unionByName(favourites.select("src", "dst", F.lit(0).alias("path"), "common"))
+        .where(F.col("src") != F.col("dst"))
+        .unionByName(arcs.select("src", "dst", F.lit(None).cast("int").alias("path"), F.lit(0).cast("long").alias("common")))
+    )
     counted = (
-        found.unionByName(arcs.withColumn("path", F.lit(None).cast("int")))
+        deal(found, followed, "src")
         .groupBy("src", "dst")
-        .agg(F.count("path").alias("shared"), F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("shared") == F.col("_rows"))
+        .agg(
+            (F.sum("path") + F.max("common")).alias("shared"),
+            F.count("path").alias("_found"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
+        .where(F.col("_found") == F.col("_rows"))
     )
     order = Window.partitionBy("src").orderBy(F.desc("shared"), "dst")
     return (

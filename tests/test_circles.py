@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from meshwork.operators import circles as operators
 from meshwork.operators import skew
 from meshwork.plans import circles
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
@@ -57,6 +58,20 @@ def test_suggestions(spark, crowd, joins):
     assert_same_rows(spark_rows(circles.friend_suggestions_job(spark, folder)), wanted)
 
 
+def test_suggestions_past_one_user_listed_by_all(spark):
+    """900 million paths lead past user 0, too many to follow one by one."""
+    users = 30_000
+    fans = spark.range(1, users + 1)
+    arcs = fans.selectExpr("id AS src", "0L AS dst").union(fans.selectExpr("0L AS src", "id AS dst"))
+    found = operators.suggestions(arcs.union(spark.createDataFrame([(7, 1), (7, 9)], arcs.schema)), 3)
+    rows = {}
+    for r in found.orderBy("id", "rank").collect():
+        rows.setdefault(r["id"], []).append((r["suggested"], r["shared"]))
+    assert len(rows) == users and 0 not in rows
+    assert rows[7] == [(2, 1), (3, 1), (4, 1)] and rows[2] == [(1, 1), (3, 1), (4, 1)]
+    assert rows[users] == [(1, 1), (2, 1), (3, 1)]
+
+
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j[0].__name__ for j in JOBS])
 def test_equals_sql(spark, data_root, job, sql):
     for name in ("odd", "sf0.01"):
