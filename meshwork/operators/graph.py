@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meshwork.operators.skew import hot_keys, split_join
+from meshwork.operators.iterate import cut
+from meshwork.operators.skew import deal, hot_keys, split_join
 
 
 def vertices(lists: DataFrame) -> DataFrame:
@@ -28,8 +29,10 @@ def adjacency_to_edges(lists: DataFrame) -> DataFrame:
 
 def arcs(lists: DataFrame) -> DataFrame:
     """Distinct arcs ``src -> dst`` over all lines of each user (dangling ids
-    and self-links kept as listed)."""
-    return adjacency_to_edges(lists).distinct()
+    and self-links kept as listed). Whole lists are dealt out by user, to tasks that
+    hold a bounded number of arcs."""
+    listed = lists.agg(F.sum(F.size("neighbor_ids"))).first()[0] or 0
+    return adjacency_to_edges(deal(lists.select("user_id", "neighbor_ids"), listed, "user_id")).distinct()
 
 
 def _by_listed_users(links: DataFrame, lists: DataFrame, how: str) -> DataFrame:
@@ -51,11 +54,10 @@ def dangling_arcs(lists: DataFrame) -> DataFrame:
 
 def symmetrize(edges: DataFrame) -> DataFrame:
     """Every link in both directions, once each, self-links removed."""
-    e = edges.where(F.col("src") != F.col("dst"))
-    both = e.select("src", "dst").unionByName(
-        e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    return both.distinct()
+    e = cut(edges.where(F.col("src") != F.col("dst")).select("src", "dst"))
+    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = e.select(F.explode(F.array(F.struct("src", "dst"), back)).alias("_e")).select("_e.src", "_e.dst")
+    return deal(both, 2 * e.count(), "src", "dst").distinct()
 
 
 def undirected_links(edges: DataFrame) -> DataFrame:
