@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meshwork.operators import graph as g
 from meshwork.operators import labels as lb
-from meshwork.operators.components import component_labels
+from meshwork.operators.components import component_labels, fewer_links
 from meshwork.operators.iterate import RoundTables, cut, join_frontier, small_side
 from meshwork.operators.rank import rank_vertices
 from meshwork.operators.relational import sort_by_key
@@ -163,7 +163,9 @@ def membership_changes(lines: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             known = labels.select(F.col("id").alias(end), "label")
             new = new.join(known, end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
-        groups = tables.save("groups", component_labels(tables.save("joined", new.select("src", "dst"))))
+        joined = tables.save("joined", new.select("src", "dst"))
+        ends = joined.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        groups = tables.save("groups", component_labels(fewer_links(joined), ends))
         moved = groups.where(F.col("id") != F.col("label")).select(F.col("id").alias("old_label"), "label")
         # An id without a group so far stands for itself among the groups.
         state = labels.select("id", F.col("label").alias("old_label"), F.lit(True).alias("known")).unionByName(
@@ -241,7 +243,7 @@ def friend_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_components(lists: DataFrame) -> DataFrame:
     """``(id, label)``: connected groups of listed users, any number of hops."""
-    return component_labels(g.internal_arcs(lists), g.vertices(lists))
+    return component_labels(fewer_links(g.internal_arcs(lists)), g.vertices(lists))
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
