@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.operators import matrix as mx
-from meshwork.operators.components import component_labels
+from meshwork.operators.components import component_labels, fewer_links
 from meshwork.operators.labels import count_by_label
 from meshwork.streaming.ingest import (
     ADJACENCY_SCHEMA,
@@ -95,7 +95,7 @@ def component_handler(lines: DataFrame, batch_id: int, root: str) -> None:
             )
         )
         seen = seen.unionByName(previous.select("id"))
-    labels = component_labels(links, seen.distinct())
+    labels = component_labels(fewer_links(links), seen.distinct())
     write_batch(labels, root, "labels", batch_id)
     current = spark.read.schema(LABEL_SCHEMA).parquet(f"{root.rstrip('/')}/labels/batch={batch_id}")
     write_batch(count_by_label(current), root, "sizes", batch_id)
