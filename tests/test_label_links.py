@@ -19,6 +19,7 @@ def _rows(df):
 
 JOBS = {
     "vertex_labels_job": (_labels, LABELS),
+    "resumable_vertex_labels": (_labels, LABELS),
 }
 
 
