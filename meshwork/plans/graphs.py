@@ -107,7 +107,7 @@ def run_component_sizes(
     if committed_attempt(spark, f"{work}/graph") is None:
         save_attempt(_adjacency(lists), f"{work}/graph")
     labels = lb.propagate_labels(
-        g.vertices(lists), g.internal_arcs(lists), LABEL_ROUNDS, state_dir=work
+        g.vertices(lists), g.arcs(lists), LABEL_ROUNDS, state_dir=work
     )
     return _write_sizes(spark, labels, f"{work}/sizes", output)
 

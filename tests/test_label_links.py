@@ -21,6 +21,7 @@ JOBS = {
     "vertex_labels_job": (_labels, LABELS),
     "resumable_vertex_labels": (_labels, LABELS),
     "label_changes_by_round": (_rows, {(0, 0, 5), (1, 2, 4), (2, 1, 3), (3, 0, 3), (4, 0, 3), (5, 0, 3)}),
+    "component_sizes_job": (_rows, {(1, 3), (5, 1), (6, 1)}),
 }
 
 
