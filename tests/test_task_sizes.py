@@ -31,11 +31,8 @@ def test_products_use_more_tasks(small_tasks, job):
     assert found.rdd.getNumPartitions() >= 10 and largest <= 100
 
 
-@pytest.mark.parametrize("join", [
-    lambda m, n: mx.join_entries(m, n),
-])
-def test_pairs_use_more_tasks(small_tasks, join):
-    found = join(small_tasks, small_tasks)
+def test_pairs_use_more_tasks(small_tasks):
+    found = mx.join_entries(small_tasks, small_tasks)
     sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert found.rdd.getNumPartitions() >= 20 and max(sizes) <= 200
 
