@@ -22,7 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshwork.operators.iterate import RoundLimitReached, cut, join_frontier
+from meshwork.operators.iterate import RoundLimitReached, RoundTables, cut, join_frontier
+from meshwork.operators.shortcuts import put_back_cities, take_out_cities
 from meshwork.operators.skew import hot_keys
 from meshwork.session import broadcast_row_limit
 
@@ -128,11 +129,14 @@ def shortest_paths(
     improved pairs alone, one road a round. Either way one union-and-aggregate of
     the state with the offers shuffles and materialises the state once a round.
 
+    Of many roads without negative weights, most cities are first taken out and
+    bypassed by shortcuts (``shortcuts.take_out_cities``). The rounds then run over the
+    few cities left, and the others get their distances from these.
+
     No route without a cycle weighs less than all negative roads together, so a
     distance below their sum also proves a negative cycle.
     """
     roads = cut(cheapest_roads(edges).select("src", "dst", "weight"))
-    hubs = cut(hot_keys(roads, "src"))
     ends = roads.select(F.col("src").alias("id")).unionByName(
         roads.select(F.col("dst").alias("id"))
     ).distinct()
@@ -147,9 +151,15 @@ def shortest_paths(
             F.lit(True).alias("improved"),
         )
     )
-    n_roads, least = roads.agg(
-        F.count(F.lit(1)), F.coalesce(F.sum(F.least("weight", F.lit(0))), F.lit(0))
+    n_roads, least, most = roads.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.least("weight", F.lit(0))), F.lit(0)),
+        F.coalesce(F.max("weight"), F.lit(0)),
     ).first()
+    tables, steps = RoundTables(roads.sparkSession, "distances"), []
+    # Shortcuts need weights whose sum along any route fits in 64 bits.
+    if least == 0 and most * n_roads < 2**63:
+        roads, n_roads, steps = take_out_cities(roads, n_roads, state.select("source"), tables)
+    hubs = cut(hot_keys(roads, "src"))
     everywhere = n_roads <= broadcast_row_limit(roads.sparkSession, 24)
     rows, lowest = state.count(), 0
     rounds = 0
@@ -190,4 +200,4 @@ def shortest_paths(
             F.count(F.lit(1)), F.coalesce(F.min("dist"), F.lit(0))
         ).first()
         rounds += 1
-    return state.select("source", "id", "dist")
+    return put_back_cities(state.select("source", "id", "dist"), steps, tables)

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from meshwork.operators import shortcuts
 from meshwork.operators.iterate import RoundLimitReached
+from meshwork.operators.paths import shortest_paths
 from meshwork.operators.routes import shortest_routes
 from meshwork.operators.spanning import cheapest_network
 from meshwork.sources.tables import read_table
@@ -101,3 +103,26 @@ def test_stored_roads(spark, data_root, tables):
     rows = [tuple(r) for r in table.select("src", "weight", "dst").collect()]
     check_routes(shortest_routes(table).collect(), rows)
     check_network(cheapest_network(table).collect(), rows)
+
+
+def check_distances(spark, rows, sources, **limits):
+    given = spark.createDataFrame([(s,) for s in sources], "source long")
+    found = shortest_paths(road_table(spark, rows), given, **limits).collect()
+    wanted = {(s, city): dist for s in sources for city, dist in distances(rows, s).items()}
+    assert {(r["source"], r["id"]): r["dist"] for r in found} == wanted and len(found) == len(wanted)
+
+
+def test_shortcuts_keep_distances(spark, roads, monkeypatch):
+    monkeypatch.setattr(shortcuts, "FEW_ROADS", 100)
+    check_distances(spark, roads, [0, 3, 90, 92, 1000])
+    check_distances(spark, [(a, 1, b) for a in range(12) for b in range(12)], [0, 5])
+
+
+def test_shortcuts_save_rounds(spark, monkeypatch):
+    """A square of streets whose far corner is 38 roads away."""
+    monkeypatch.setattr(shortcuts, "FEW_ROADS", 100)
+    rng = random.Random(8)
+    streets = [(20 * x + y, 20 * x + y + step) for x in range(20) for y in range(20) for step in (1, 20)
+               if (y < 19 if step == 1 else x < 19)]
+    rows = [(a, rng.randrange(9), b) for pair in streets for a, b in (pair, pair[::-1])]
+    check_distances(spark, rows, [0, 399], max_rounds=6)
