@@ -17,7 +17,7 @@ from meshwork.operators.components import component_labels, fewer_links
 from meshwork.operators.iterate import RoundTables, cut, join_frontier, small_side
 from meshwork.operators.rank import rank_vertices
 from meshwork.operators.relational import sort_by_key
-from meshwork.operators.skew import hot_keys
+from meshwork.operators.skew import deal, hot_keys
 from meshwork.plans.landing import land_adjacency_lines
 from meshwork.schemas import USER_LISTS
 from meshwork.session import new_work_dir
@@ -237,7 +237,9 @@ def friend_links(lists: DataFrame) -> DataFrame:
 def friend_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-round group sizes on the graph made undirected."""
     lists = _lists(spark, data_dir)
-    labels = lb.propagate_labels(g.vertices(lists), friend_links(lists), LABEL_ROUNDS)
+    listed = lists.agg(F.sum(F.size("neighbor_ids"))).first()[0] or 0
+    links = deal(friend_links(lists), 2 * listed, "src")
+    labels = lb.propagate_labels(g.vertices(lists), links, LABEL_ROUNDS)
     return lb.count_by_label(labels)
 
 
