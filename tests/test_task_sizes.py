@@ -50,3 +50,16 @@ def test_fewer_links_connect_the_same(spark):
     links = fewer_links(edges)
     assert dict(component_labels(links, vertices).collect()) == dict(component_labels(edges, vertices).collect())
     assert fewer_links(edges.coalesce(1)).count() == 4000 and fewer_links(edges.limit(0)).count() == 0
+
+
+def test_components_use_more_tasks(small_tasks, monkeypatch):
+    spark = small_tasks.sparkSession
+    monkeypatch.setattr("meshwork.operators.components.broadcast_row_limit", lambda *_: 0)
+    chain = [(k * 79 % 300, (k + 1) * 79 % 300) for k in range(299) if k % 3]
+    edges = spark.createDataFrame(chain + [(5, None)], "src bigint, dst bigint")
+    found = component_labels(fewer_links(edges.repartition(8)), spark.range(300))
+    assert found.rdd.getNumPartitions() >= 6
+    groups = {}
+    for k in range(300):
+        groups.setdefault((k - 1) // 3, []).append(k * 79 % 300)
+    assert dict(found.collect()) == {v: min(group) for group in groups.values() for v in group}
