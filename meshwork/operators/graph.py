@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshwork.operators.iterate import cut
-from meshwork.operators.skew import deal, hot_keys, split_join
+from meshwork.operators.skew import deal, deal_many, hot_keys, split_join
 
 
 def vertices(lists: DataFrame) -> DataFrame:
     """Distinct ``id`` of the users that have a line of their own."""
-    return lists.select(F.col("user_id").alias("id")).distinct()
+    return deal_many(lists.select(F.col("user_id").alias("id")), lists.count(), "id").distinct()
 
 
 def adjacency_to_edges(lists: DataFrame) -> DataFrame:
@@ -27,19 +27,25 @@ def adjacency_to_edges(lists: DataFrame) -> DataFrame:
     )
 
 
+def _listed(lists: DataFrame) -> int:
+    """Number of rows of ``adjacency_to_edges(lists)``."""
+    return lists.agg(F.sum(F.size("neighbor_ids"))).first()[0] or 0
+
+
 def arcs(lists: DataFrame) -> DataFrame:
     """Distinct arcs ``src -> dst`` over all lines of each user (dangling ids
     and self-links kept as listed). Whole lists are dealt out by user, to tasks that
     hold a bounded number of arcs."""
-    listed = lists.agg(F.sum(F.size("neighbor_ids"))).first()[0] or 0
-    return adjacency_to_edges(deal(lists.select("user_id", "neighbor_ids"), listed, "user_id")).distinct()
+    return adjacency_to_edges(deal(lists.select("user_id", "neighbor_ids"), _listed(lists), "user_id")).distinct()
 
 
 def _by_listed_users(links: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     """Semi or anti join of ``links`` with the users that ``dst`` names. Users whom
     a large share of all lists name are split over several tasks."""
     users = vertices(lists).select(F.col("id").alias("dst"))
-    return split_join(links, users, "dst", hot_keys(adjacency_to_edges(lists), "dst"), how=how)
+    listed = _listed(lists)
+    hot = hot_keys(deal_many(adjacency_to_edges(lists).select("dst"), listed, "dst"), "dst", listed)
+    return split_join(links, users, "dst", hot, how=how, rows=listed)
 
 
 def internal_arcs(lists: DataFrame) -> DataFrame:
